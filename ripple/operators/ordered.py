@@ -55,3 +55,20 @@ def number_rows(df: DataFrame, keys: list[str], order: list, bucket: Column,
                 out: str = "row_no") -> DataFrame:
     """1-based position of each row within its key, in ``order``."""
     return running_total(df, keys, order, bucket, None, out)
+
+
+def running_max(df: DataFrame, keys: list[str], order: list, bucket: Column, value: Column,
+                out: str, include_current: bool = True) -> DataFrame:
+    """Add ``out`` = greatest ``value`` so far along ``order`` (per key), bucketed as above.
+
+    With ``include_current=False`` the current row is left out (null for the first row).
+    """
+    b = df.withColumn("_bucket", bucket).withColumn("_value", value)
+    per_bucket = b.groupBy(*keys, "_bucket").agg(F.max("_value").alias("_amount"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*keys, "_bucket", F.max("_amount").over(earlier).alias("_before"))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, 0 if include_current else -1)
+    joined = b.join(offsets, [*keys, "_bucket"])
+    return (joined.withColumn(out, F.greatest(F.col("_before"), F.max("_value").over(inside)))
+            .drop("_bucket", "_before", "_value"))

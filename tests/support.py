@@ -22,8 +22,10 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float):
         if math.isnan(v):
             return None
