@@ -23,7 +23,7 @@ def parse_counter_lines(snapshots: DataFrame) -> DataFrame:
     f = F.col("_f")
 
     def num(i):
-        return F.try_cast(F.get(f, i), "bigint")
+        return F.get(f, i).try_cast("bigint")
 
     disk = (base.where((F.col("source") == "diskstats") & (F.size(f) >= 14))
             .select("host", "ts", F.get(f, 2).alias("device"),

@@ -17,14 +17,15 @@ KEY_PATTERN = "^(.*)#([0-9]+)$"
 
 
 def key_text(c="key"):
-    return F.decode(F.col(c) if isinstance(c, str) else c, "UTF-8")
+    """The key bytes as text (a plain cast never fails on malformed UTF-8)."""
+    return (F.col(c) if isinstance(c, str) else c).cast("string")
 
 
 def key_sequence(c="key"):
     """The counter ``n`` of a ``device#n`` key, or null when the key is malformed."""
     text = key_text(c)
     digits = F.regexp_extract(text, KEY_PATTERN, 2)
-    return F.when(text.rlike(KEY_PATTERN), F.try_cast(digits, "bigint"))
+    return F.when(text.rlike(KEY_PATTERN), digits.try_cast("bigint"))
 
 
 def key_device(c="key"):
@@ -34,15 +35,15 @@ def key_device(c="key"):
 
 def _decoded_columns(messages: DataFrame) -> DataFrame:
     topic_parts = F.split(F.col("topic"), "/")
-    value_text = F.decode(F.col("value"), "UTF-8")
+    value_text = F.col("value").cast("string")
     value_parts = F.split(value_text, "/")
     topic_ok = ((F.size(topic_parts) == 5) & (F.get(topic_parts, 0) == "") & (F.get(topic_parts, 1) == "users"))
     seq = key_sequence("key")
     value_ok = ((F.size(value_parts) == 2)
                 & F.get(value_parts, 0).rlike("^" + DECIMAL + "$")
                 & F.get(value_parts, 1).rlike("^" + DECIMAL + "$"))
-    temperature = F.try_cast(F.get(value_parts, 0), "double")
-    humidity = F.try_cast(F.get(value_parts, 1), "double")
+    temperature = F.get(value_parts, 0).try_cast("double")
+    humidity = F.get(value_parts, 1).try_cast("double")
     reason = (F.when(~topic_ok, F.lit("bad topic"))
               .when(seq.isNull(), F.lit("bad key"))
               .when(~value_ok | temperature.isNull() | humidity.isNull(), F.lit("bad value")))
