@@ -368,3 +368,13 @@ SELECT log_id, record_no::INTEGER AS record_no,
        regexp_replace(substr(rec, 30), '\n+$', '') AS text
 FROM recs
 """
+
+POST_INDEX_SQL = r"""
+SELECT DISTINCT ON (post_id)
+       'posts-' || strftime(timezone('UTC', created_at), '%Y.%m.%d') AS "index", post_id::VARCHAR AS doc_id,
+       json_object('id', post_id,
+                   'created_at', strftime(timezone('UTC', created_at), '%Y-%m-%d %H:%M:%S.%f'),
+                   'user_id', "user".id, 'lang', lang, 'text', text,
+                   'tags', coalesce(list_transform(hashtags, lambda t: lower(t)), []::VARCHAR[]))::VARCHAR AS body
+FROM posts
+"""

@@ -269,3 +269,10 @@ SELECT t."partition", window_no,
        count(*) FILTER (WHERE NOT added)::BIGINT AS expired_n, coalesce(sum(temperature) FILTER (WHERE NOT added), 0.0) AS expired_sum
 FROM t JOIN mx USING ("partition") WHERE window_no * 10 <= mx.last GROUP BY ALL
 """
+
+SENSOR_PAIR_JOIN_SQL = "WITH " + _READINGS_SQL.strip() + r"""
+SELECT a.device_id, a.seq, a.ts, a.temperature, b.ts AS next_ts, b.temperature AS next_temperature
+FROM readings a JOIN readings b
+  ON a.device_id = b.device_id AND b.seq - 1 = a.seq
+ AND b.ts >= a.ts - INTERVAL 900 SECOND AND b.ts <= a.ts + INTERVAL 900 SECOND
+"""
