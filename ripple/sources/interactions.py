@@ -35,27 +35,30 @@ def timed_interactions(interactions: DataFrame) -> DataFrame:
     return with_event_time(interactions).where(F.col("event_time").isNotNull())
 
 
-def read_csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# CSV options of the interaction files: no header, blanks kept as written, and
+# a quoted empty field is an empty string.
+CSV_OPTIONS = {"header": "false", "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                    null_value: str | None = None) -> DataFrame:
     """Watch ``folder`` for headerless CSV files of interactions.
 
-    Empty fields stay empty strings; only a missing field is null, so codes such
-    as ``''`` and null remain different groups.
+    ``null_value`` names the text that stands for a missing field, when the
+    files mark one; codes such as ``''`` and null then remain different groups.
     """
-    reader = (spark.readStream.schema(INTERACTION_SCHEMA)
-              .option("header", "false")
-              .option("emptyValue", "")
-              .option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false"))
+    reader = spark.readStream.schema(INTERACTION_SCHEMA).options(**CSV_OPTIONS)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
     """Batch read of the same CSV layout."""
-    return (spark.read.schema(INTERACTION_SCHEMA)
-            .option("header", "false")
-            .option("emptyValue", "")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .csv(path))
+    reader = spark.read.schema(INTERACTION_SCHEMA).options(**CSV_OPTIONS)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path)
