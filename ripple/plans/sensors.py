@@ -276,3 +276,20 @@ FROM readings a JOIN readings b
   ON a.device_id = b.device_id AND b.seq - 1 = a.seq
  AND b.ts >= a.ts - INTERVAL 900 SECOND AND b.ts <= a.ts + INTERVAL 900 SECOND
 """
+
+SENSOR_REJECTS_SQL = r"""
+WITH raw AS (
+  SELECT "partition", "offset", string_split(topic, '/') AS tp, decode(key) AS k, string_split(decode(value), '/') AS vp
+  FROM sensor_messages
+), checked AS (
+  SELECT "partition", "offset",
+         len(tp) = 5 AND tp[1] = '' AND tp[2] = 'users' AS topic_ok,
+         regexp_full_match(k, '.*#[0-9]+') AND TRY_CAST(regexp_extract(k, '^(.*)#([0-9]+)$', 2) AS BIGINT) IS NOT NULL AS key_ok,
+         len(vp) = 2 AND regexp_full_match(vp[1], 'DEC') AND regexp_full_match(vp[2], 'DEC')
+           AND TRY_CAST(vp[1] AS DOUBLE) IS NOT NULL AND TRY_CAST(vp[2] AS DOUBLE) IS NOT NULL AS value_ok
+  FROM raw
+)
+SELECT "partition", "offset",
+       CASE WHEN NOT topic_ok THEN 'bad topic' WHEN NOT key_ok THEN 'bad key' ELSE 'bad value' END AS reason
+FROM checked WHERE NOT (topic_ok AND key_ok AND value_ok)
+""".replace("DEC", _DECIMAL)
