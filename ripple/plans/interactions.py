@@ -123,7 +123,11 @@ def interaction_archive_table(spark: SparkSession, data_dir: str, buckets: int =
     folder = folder or run_folder(spark, "interaction_archive")
     good, quarantine = parsed_interactions(read_table(spark, data_dir, "interactions"))
     name = "interaction_archive_" + folder.rstrip("/").rsplit("/", 1)[-1]
-    (good.write.mode("overwrite").partitionBy("event_date").bucketBy(buckets, "user_a")
+    # One task per (date, bucket): the bucket id is Spark's own bucketing hash, so
+    # each task writes one file per date partition and a busy actor is split by date.
+    bucket_id = F.pmod(F.hash("user_a"), F.lit(buckets))
+    laid_out = good.repartition("event_date", bucket_id)
+    (laid_out.write.mode("overwrite").partitionBy("event_date").bucketBy(buckets, "user_a")
      .sortBy("user_a").option("path", folder + "/table").saveAsTable(name))
     quarantine.write.mode("overwrite").parquet(folder + "/quarantine")
     return spark.table(name).select("user_a", "user_b", "ts", "interaction", "event_date")

@@ -12,7 +12,7 @@ from ripple.functions.time import floor_seconds, periods_since, utc_format
 from ripple.operators.joins import asof_attach, broadcast_if_small, horizon_of, validity_intervals
 from ripple.operators.ordered import number_rows
 from ripple.operators.ranking import top_fraction, top_fraction_bucketed
-from ripple.session import read_table, spread_scan
+from ripple.session import read_table, run_folder, spread_scan
 from ripple.sources.lists import clean_word_list
 from ripple.sources.post_logs import parse_post_log
 
@@ -39,11 +39,13 @@ def control_intervals(controls: DataFrame) -> tuple[DataFrame, DataFrame]:
     return of_kind("tags", ["tags"]), of_kind("limit", ["max_friends"])
 
 
-def attach_controls(posts: DataFrame, controls: DataFrame, ts: str = "created_at") -> DataFrame:
+def attach_controls(posts: DataFrame, controls: DataFrame, ts: str = "created_at", horizon=None) -> DataFrame:
     """Posts with the ``tags`` and ``max_friends`` in effect at ``ts``; posts before
-    either feed's first value are dropped."""
+    either feed's first value are dropped. ``horizon`` (default: the latest
+    post time) closes each feed's open-ended last value."""
     tags, limits = control_intervals(controls)
-    horizon = horizon_of(posts, ts)
+    if horizon is None:
+        horizon = horizon_of(posts, ts)
     with_tags = asof_attach(posts, ts, tags, ["tags"], horizon=horizon)
     return asof_attach(with_tags, ts, limits, ["max_friends"], horizon=horizon)
 
@@ -54,9 +56,9 @@ def passes_filter(hashtags: Column, tags: Column, friends: Column, limit: Column
     return F.coalesce(hit, F.lit(False)) & F.coalesce(friends < limit, F.lit(False))
 
 
-def filtered_interval_texts(posts: DataFrame, controls: DataFrame) -> DataFrame:
+def filtered_interval_texts(posts: DataFrame, controls: DataFrame, horizon=None) -> DataFrame:
     """Distinct ``(interval_start, text)`` of the posts that pass the filters in effect."""
-    attached = attach_controls(posts, controls)
+    attached = attach_controls(posts, controls, horizon=horizon)
     ok = passes_filter(F.col("hashtags"), F.col("tags"), F.col("user.friends_count"), F.col("max_friends"))
     return (attached.where(ok)
             .select(floor_seconds("created_at", INTERVAL_SECONDS).alias("interval_start"), "text")
@@ -80,10 +82,15 @@ def _inputs(spark, data_dir):
     return posts, controls, stop
 
 
+def _horizon(spark, data_dir):
+    """Latest post time, read without redistributing the scan (a map-side max)."""
+    return horizon_of(read_table(spark, data_dir, "posts", spread=False), "created_at")
+
+
 def interval_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 30-second interval, the most frequent half of the words of the passing posts."""
     posts, controls, stop = _inputs(spark, data_dir)
-    counts = interval_word_counts(filtered_interval_texts(posts, controls), stop)
+    counts = interval_word_counts(filtered_interval_texts(posts, controls, _horizon(spark, data_dir)), stop)
     ranked = top_fraction(counts, ["interval_start"], "count", "word", 0.5)
     return ranked.select("interval_start", F.col("rank").cast("int").alias("rank"), "word", "count")
 
@@ -91,7 +98,7 @@ def interval_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_top_words_bucketed(spark: SparkSession, data_dir: str, buckets: int = 5) -> DataFrame:
     """The top half of each of ``buckets`` MD5 word buckets per interval, ranked together."""
     posts, controls, stop = _inputs(spark, data_dir)
-    counts = interval_word_counts(filtered_interval_texts(posts, controls), stop)
+    counts = interval_word_counts(filtered_interval_texts(posts, controls, _horizon(spark, data_dir)), stop)
     ranked = top_fraction_bucketed(counts, ["interval_start"], "count", "word", buckets, 0.5)
     return ranked.select("interval_start", "bucket", F.col("rank").cast("int").alias("rank"), "word", "count")
 
@@ -99,7 +106,7 @@ def interval_top_words_bucketed(spark: SparkSession, data_dir: str, buckets: int
 def interval_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct texts of the passing posts per 30-second interval."""
     posts, controls, _ = _inputs(spark, data_dir)
-    return filtered_interval_texts(posts, controls)
+    return filtered_interval_texts(posts, controls, _horizon(spark, data_dir))
 
 
 def interval_id(ts: Column | str) -> Column:
@@ -110,7 +117,8 @@ def interval_id(ts: Column | str) -> Column:
 def post_control_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post (repeats kept) with the hashtag set and friend limit in effect at its creation."""
     posts, controls, _ = _inputs(spark, data_dir)
-    return attach_controls(posts, controls).select("post_id", "created_at", "tags", "max_friends")
+    attached = attach_controls(posts, controls, horizon=_horizon(spark, data_dir))
+    return attached.select("post_id", "created_at", "tags", "max_friends")
 
 
 # Control schedule ------------------------------------------------------------
@@ -244,11 +252,15 @@ def index_documents(posts: DataFrame) -> DataFrame:
 
 
 def post_index_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Search-index documents for every post; written partitioned by index when ``folder`` is given."""
+    """Search-index documents for every post, written as JSON lines partitioned by index.
+
+    Returns the written documents, read back from ``folder`` (default: a new
+    run folder under the shared root).
+    """
+    folder = folder or run_folder(spark, "post_index")
     docs = index_documents(read_table(spark, data_dir, "posts"))
-    if folder:
-        docs.write.mode("overwrite").partitionBy("index").json(folder)
-    return docs
+    docs.write.mode("overwrite").partitionBy("index").parquet(folder)
+    return spark.read.parquet(folder).select("index", "doc_id", "body")
 
 
 def stopword_list_clean(spark: SparkSession, data_dir: str) -> DataFrame:

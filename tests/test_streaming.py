@@ -178,3 +178,37 @@ def test_interval_top_words_stream_closed_intervals(spark, tmp_path):
     closed = F.col("interval_start") < F.lit(cutoff) - F.expr("INTERVAL 17 MINUTES")
     assert spark_rows(got.where(closed)) == spark_rows(batch.where(closed))
     assert spark.read.parquet(out + "/words").select("interval").distinct().count() > 0
+
+
+def test_keyword_collector_stops_at_cap(spark, tmp_path):
+    from ripple.streaming.words import collected_count, run_keyword_collector, stop_when_full
+    src = sf_dir("sf0.001")
+    schema = read_table(spark, src, "posts", spread=False).schema
+    posts = spark.readStream.schema(schema).option("pathGlobFilter", "posts.parquet").parquet(src)
+    out, cp = str(tmp_path / "kept"), str(tmp_path / "cp")
+    query = run_keyword_collector(spark, posts, [], 50, out, cp, rows_per_file=20, available_now=True)
+    stop_when_full(spark, query, out, 50, poll_seconds=1)
+    assert collected_count(spark, out) == 50
+    assert spark.read.text(out).count() == 50
+    assert len([f for f in os.listdir(out) if f.endswith(".txt")]) >= 3
+
+
+def test_blocklist_reread_and_sql_insert(spark, tmp_path):
+    from ripple.streaming.words import run_blocklist_word_count, run_sql_insert
+    from ripple.plans.words import blocklist_word_count
+    src = sf_dir("sf0.001")
+    schema = read_table(spark, src, "posts", spread=False).schema
+    posts = spark.readStream.schema(schema).option("pathGlobFilter", "posts.parquet").parquet(src)
+    block = str(tmp_path / "block")
+    read_table(spark, src, "stop_words", spread=False).select("word").write.text(block)
+    root, cp = str(tmp_path / "counts"), str(tmp_path / "cp")
+    run_blocklist_word_count(spark, posts, block, root, cp, available_now=True).awaitTermination()
+    got = SnapshotTable(spark, root).read().select("word", F.col("count").cast("bigint"))
+    assert spark_rows(got) == spark_rows(blocklist_word_count(spark, src))
+    readings_dir = str(tmp_path / "readings")
+    sensor_jobs.readings(spark, src).write.parquet(readings_dir)
+    stream = spark.readStream.schema(spark.read.parquet(readings_dir).schema).parquet(readings_dir)
+    out = str(tmp_path / "hot")
+    run_sql_insert(spark, stream, sensor_jobs.HOT_READINGS_SQL, out, str(tmp_path / "cp2"),
+                   available_now=True).awaitTermination()
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(sensor_jobs.sql_stream_filter(spark, src))
