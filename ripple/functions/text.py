@@ -77,3 +77,21 @@ def md5_bucket(c, buckets: int) -> Column:
     """First 8 hex digits of the MD5 of the UTF-8 text, unsigned, modulo ``buckets``."""
     head = F.conv(F.substring(F.md5(_col(c)), 1, 8), 16, 10).cast("bigint")
     return F.pmod(head, F.lit(buckets)).cast("int")
+
+
+def not_blank(c) -> Column:
+    """True when the text has a character above U+0020 (null counts as blank)."""
+    return F.coalesce(_col(c).rlike("[^\\x00-\\x20]"), F.lit(False))
+
+
+def drop_blank_records(df, fields: list[str]):
+    """Drop every row where any of ``fields`` is blank."""
+    keep = F.lit(True)
+    for f in fields:
+        keep = keep & not_blank(F.col(f))
+    return df.where(keep)
+
+
+def format_record(cols: list, sep: str = ",") -> Column:
+    """Join the chosen fields with ``sep``, without quoting (nulls become empty)."""
+    return F.concat_ws(sep, *[F.coalesce(_col(c).cast("string"), F.lit("")) for c in cols])

@@ -72,6 +72,24 @@ def batch_totals(rows: DataFrame, batch: Column, bucket_size: int = 1024) -> Dat
             .drop("_k"))
 
 
+def merge_latest_partials(partials: DataFrame, key: str, source: str, count: str, seq: str) -> DataFrame:
+    """``(key, total)``: the latest partial count of every source, added up per key."""
+    latest = partials.groupBy(key, source).agg(F.max_by(F.col(count), F.col(seq)).alias("_latest"))
+    return latest.groupBy(key).agg(F.sum("_latest").alias("total"))
+
+
+def count_changelog(occurrences: DataFrame, key: str, batch: str) -> DataFrame:
+    """Per batch and key it touches: ``(batch, key, count, previous)`` running totals.
+
+    The window runs per key over that key's batches (one row per batch), so its
+    size grows with the number of batches, not with the number of occurrences.
+    """
+    per = occurrences.groupBy(key, batch).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(key).orderBy(batch).rowsBetween(Window.unboundedPreceding, 0)
+    after = F.sum("_c").over(w)
+    return per.select(batch, key, after.alias("count"), (after - F.col("_c")).alias("previous"))
+
+
 def histogram_changelog(occurrences: DataFrame, word: str, batch: str, width: int = 10) -> DataFrame:
     """Per batch, the buckets some word entered or left, with their key counts after it.
 
@@ -81,9 +99,8 @@ def histogram_changelog(occurrences: DataFrame, word: str, batch: str, width: in
     ``-1`` to the old one (nothing old for a new word); keys per bucket are the
     running sum of those deltas. An emptied bucket reports 0.
     """
-    per = occurrences.groupBy(word, batch).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(word).orderBy(batch).rowsBetween(Window.unboundedPreceding, 0)
-    cum = per.withColumn("_after", F.sum("_c").over(w)).withColumn("_before", F.col("_after") - F.col("_c"))
+    cum = (count_changelog(occurrences, word, batch)
+           .withColumnRenamed("count", "_after").withColumnRenamed("previous", "_before"))
     new_b = (F.col("_after") / F.lit(width)).cast("bigint")
     old_b = (F.col("_before") / F.lit(width)).cast("bigint")
     moved = cum.where((F.col("_before") == 0) | (new_b != old_b))
@@ -97,6 +114,14 @@ def histogram_changelog(occurrences: DataFrame, word: str, batch: str, width: in
                       F.sum("_net").over(wb).cast("bigint").alias("keys"))
 
 
+def observed(df: DataFrame, name: str, *metrics) -> DataFrame:
+    """The same rows, with metrics (default: the row count) observed as they pass.
+
+    The values appear in ``Observation`` objects or a stream's progress under ``name``.
+    """
+    return df.observe(name, *(metrics or (F.count(F.lit(1)).alias("rows"),)))
+
+
 def user_activity(rows: DataFrame, user: str, code: str, ts: str, codes: dict[str, str]) -> DataFrame:
     """Per user: a count per code (``codes`` maps output name to code), all rows, first and last time."""
     counts = [F.count(F.when(F.col(code) == c, 1)).alias(name) for name, c in codes.items()]

@@ -114,7 +114,7 @@ def parsed_interactions(interactions: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def interaction_archive_table(spark: SparkSession, data_dir: str, buckets: int = 8,
-                              folder: str | None = None) -> DataFrame:
+                              folder: str | None = None, file_format: str = "orc") -> DataFrame:
     """Land parsed interactions in a table partitioned by event date and bucketed by actor.
 
     Rows with a null or unparseable ``ts`` go to a quarantine folder instead.
@@ -128,7 +128,7 @@ def interaction_archive_table(spark: SparkSession, data_dir: str, buckets: int =
     bucket_id = F.pmod(F.hash("user_a"), F.lit(buckets))
     laid_out = good.repartition("event_date", bucket_id)
     (laid_out.write.mode("overwrite").partitionBy("event_date").bucketBy(buckets, "user_a")
-     .sortBy("user_a").option("path", folder + "/table").saveAsTable(name))
+     .sortBy("user_a").format(file_format).option("path", folder + "/table").saveAsTable(name))
     quarantine.write.mode("overwrite").parquet(folder + "/quarantine")
     return spark.table(name).select("user_a", "user_b", "ts", "interaction", "event_date")
 
