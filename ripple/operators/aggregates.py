@@ -15,22 +15,73 @@ def count_histogram(counts: DataFrame, count: str = "count", width: int = 10) ->
             .agg(F.count(F.lit(1)).alias("keys")))
 
 
+def exact_percentiles(rows: DataFrame, groups: list[str], value: str, probs: dict[str, float],
+                      buckets: int = 4096) -> DataFrame:
+    """Exact percentiles per group without holding a group's values in one place.
+
+    A percentile ``p`` interpolates linearly between the sorted values at
+    0-based ranks ``floor((n - 1) p)`` and the next one. Pass 1 counts each
+    group's values in ``buckets`` equal-width buckets between its min and max
+    and finds the bucket holding each needed rank; pass 2 ranks only the
+    distinct values of those buckets. Every step is a grouped aggregation or
+    a window over one group's buckets or one bucket's distinct values.
+    Returns ``groups`` plus one column per name in ``probs``.
+    """
+    v = F.col(value)
+    stats = rows.groupBy(*groups).agg(F.count(v).alias("_n"), F.min(v).alias("_lo"), F.max(v).alias("_hi"))
+    width = F.col("_hi") - F.col("_lo")
+    bucket = F.when(width == 0, F.lit(0)).otherwise(
+        F.least(F.floor((v - F.col("_lo")) / width * F.lit(buckets)), F.lit(buckets - 1))).cast("int")
+    tagged = rows.where(v.isNotNull()).join(stats, groups).select(*groups, v.alias("_v"), bucket.alias("_b"))
+    hist = tagged.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn("_before", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
+    wanted = []
+    for name, p in probs.items():
+        pos = (F.col("_n") - 1) * F.lit(p)
+        low = F.floor(pos).cast("bigint")
+        high = F.least(low + 1, F.col("_n") - 1)
+        wanted.append(F.struct(F.lit(name).alias("name"), F.lit("low").alias("end"), low.alias("rank"),
+                               (pos - low).alias("frac")))
+        wanted.append(F.struct(F.lit(name).alias("name"), F.lit("high").alias("end"), high.alias("rank"),
+                               (pos - low).alias("frac")))
+    ranks = stats.select(*groups, F.explode(F.array(*wanted)).alias("_t")).select(*groups, "_t.*")
+    located = (ranks.join(hist, groups)
+               .where((F.col("rank") >= F.col("_before")) & (F.col("rank") < F.col("_before") + F.col("_c")))
+               .select(*groups, "name", "end", "frac", "_b", (F.col("rank") - F.col("_before")).alias("_local")))
+    needed = located.select(*groups, "_b").distinct()
+    values = (tagged.join(needed, [*groups, "_b"], "left_semi")
+              .groupBy(*groups, "_b", "_v").agg(F.count(F.lit(1)).alias("_k")))
+    upto = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    values = values.withColumn("_to", F.sum("_k").over(upto)).withColumn("_from", F.col("_to") - F.col("_k"))
+    picked = (located.join(values, [*groups, "_b"])
+              .where((F.col("_local") >= F.col("_from")) & (F.col("_local") < F.col("_to")))
+              .select(*groups, "name", "end", "frac", "_v"))
+    ends = picked.groupBy(*groups, "name").agg(
+        F.max(F.when(F.col("end") == "low", F.col("_v"))).alias("_low"),
+        F.max(F.when(F.col("end") == "high", F.col("_v"))).alias("_high"),
+        F.max("frac").alias("_frac"))
+    result = ends.select(*groups, "name",
+                         (F.col("_low") + (F.col("_high") - F.col("_low")) * F.col("_frac")).alias("_p"))
+    return result.groupBy(*groups).pivot("name", list(probs)).agg(F.first("_p"))
+
+
 def latency_summary(rows: DataFrame, groups: list, latency: str = "latency_ms") -> DataFrame:
     """n, min, max, mean, population stddev and exact p99 / p99.9 per group.
 
     Percentiles interpolate linearly between the sorted values at position
-    ``(n - 1) * p``.
+    ``(n - 1) * p`` (see ``exact_percentiles``); the moments aggregate map-side.
     """
     v = F.col(latency)
-    return rows.groupBy(*groups).agg(
+    moments = rows.groupBy(*groups).agg(
         F.count(v).alias("n"),
         F.min(v).alias("min_ms"),
         F.max(v).alias("max_ms"),
         F.avg(v).alias("mean_ms"),
         F.stddev_pop(v).alias("stddev_ms"),
-        F.percentile(v, F.lit(0.99)).alias("p99_ms"),
-        F.percentile(v, F.lit(0.999)).alias("p999_ms"),
     )
+    tails = exact_percentiles(rows, groups, latency, {"p99_ms": 0.99, "p999_ms": 0.999})
+    return moments.join(tails, groups)
 
 
 def throughput_summary(rows: DataFrame, groups: list, status: str, latency: str,
