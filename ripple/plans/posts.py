@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ripple.functions.text import (collapse_whitespace, is_alphabetic, normalize_token,
                                    split_whitespace)
 from ripple.functions.time import floor_seconds, periods_since, utc_format
-from ripple.operators.joins import asof_attach, broadcast_if_small, horizon_of, validity_intervals
+from ripple.operators.joins import (DEFAULT_BROADCAST_ROWS, attach_spans, broadcast_if_small, horizon_of,
+                                   interval_spans, validity_intervals)
 from ripple.operators.ordered import number_rows
 from ripple.operators.ranking import top_fraction, top_fraction_bucketed
 from ripple.session import read_table, run_folder, spread_scan
@@ -46,8 +47,17 @@ def attach_controls(posts: DataFrame, controls: DataFrame, ts: str = "created_at
     tags, limits = control_intervals(controls)
     if horizon is None:
         horizon = horizon_of(posts, ts)
-    with_tags = asof_attach(posts, ts, tags, ["tags"], horizon=horizon)
-    return asof_attach(with_tags, ts, limits, ["max_friends"], horizon=horizon)
+    both = (interval_spans(tags, ["tags"], horizon).withColumn("_kind", F.lit("tags"))
+            .unionByName(interval_spans(limits, ["max_friends"], horizon).withColumn("_kind", F.lit("limit")),
+                         allowMissingColumns=True))
+    small = both.count() <= DEFAULT_BROADCAST_ROWS
+
+    def side(kind: str) -> DataFrame:
+        spans = both.where(F.col("_kind") == kind).drop("_kind")
+        return F.broadcast(spans) if small else spans
+
+    with_tags = attach_spans(posts, ts, side("tags"), ["tags"])
+    return attach_spans(with_tags, ts, side("limit"), ["max_friends"])
 
 
 def passes_filter(hashtags: Column, tags: Column, friends: Column, limit: Column) -> Column:
