@@ -171,7 +171,7 @@ def distinct_active_users_approx(spark: SparkSession, data_dir: str, rsd: float
             .agg(F.approx_count_distinct("user_a", rsd).cast("double").alias("active_users")))
 
 
-# Reference SQL (DuckDB) ----------------------------------------------------------
+# The same results in plain SQL (DuckDB dialect) ---------------------------------
 
 _PARSED_SQL = r"""
 parsed AS (

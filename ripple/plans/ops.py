@@ -64,7 +64,7 @@ def request_throughput_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("window_start", "function", "acked", "failed", "acked_per_second", "mean_latency_ms")
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------
+# The same results in plain SQL (DuckDB dialect) ---------------------------------
 
 _READINGS_SQL = r"""
 d AS (SELECT DISTINCT host, ts, source, line FROM host_counters),

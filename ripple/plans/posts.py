@@ -3,6 +3,8 @@ keyword collector, duplicate reports, index export and feed-log parsing."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -143,10 +145,9 @@ def sample_schedule(controls: DataFrame, start: str, end: str, period_seconds: i
     definition -- and the choice is a grouped top-k per interval.
     """
     spark = controls.sparkSession
-    first = spark.range(1).select(
-        F.unix_timestamp(F.lit(start + " +0000"), "yyyy-MM-dd HH:mm:ss Z").alias("s"),
-        F.unix_timestamp(F.lit(end + " +0000"), "yyyy-MM-dd HH:mm:ss Z").alias("e")).first()
-    count = (first["e"] - first["s"]) // period_seconds + 1
+    fmt = "%Y-%m-%d %H:%M:%S"
+    span = dt.datetime.strptime(end, fmt) - dt.datetime.strptime(start, fmt)
+    count = int(span.total_seconds()) // period_seconds + 1
     ids = F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint"))
 
     def hashed(value: Column) -> Column:
@@ -283,7 +284,7 @@ def post_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_post_log(read_table(spark, data_dir, "post_logs"))
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------
+# The same results in plain SQL (DuckDB dialect) ---------------------------------
 
 _CONTROLS_SQL = r"""
 ctl AS (SELECT DISTINCT control_id, valid_from, kind, tags, max_friends FROM filter_controls),

@@ -148,7 +148,7 @@ def window_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("partition", "window_no", "added_n", "added_sum", "expired_n", "expired_sum")
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------
+# The same results in plain SQL (DuckDB dialect) ---------------------------------
 
 _DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 

@@ -123,7 +123,7 @@ def active_user_table(spark: SparkSession, data_dir: str, ttl_seconds: int = ACT
     return last.where(deadline > as_of_ts)
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------
+# The same results in plain SQL (DuckDB dialect) ---------------------------------
 
 _SLOTS_SQL = r"""
 o AS (
