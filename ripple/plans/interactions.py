@@ -53,9 +53,13 @@ def watched_counts(interactions: DataFrame, users: DataFrame, codes: list[str] |
 # Jobs ----------------------------------------------------------------------
 
 def interaction_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interactions per code in one-hour windows sliding every 30 minutes, ordered by window."""
-    out = window_counts(read_table(spark, data_dir, "interactions"))
-    return out.orderBy("window_start", "interaction")
+    """Interactions per code in one-hour windows sliding every 30 minutes.
+
+    The stream form (``streaming.interactions.run_window_counts``) publishes the
+    whole result ordered by window on every trigger; the table form leaves the
+    order to the consumer and saves the global sort.
+    """
+    return window_counts(read_table(spark, data_dir, "interactions"))
 
 
 def mentioned_users(spark: SparkSession, data_dir: str) -> DataFrame:
