@@ -7,7 +7,7 @@ that a replayed batch leaves the table unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,7 +45,7 @@ def add_counters(target: DataFrame | None, deltas: DataFrame, key: str, counters
     return both.groupBy(key).agg(*aggs)
 
 
-def expire(table: DataFrame, updated_at: str, ttl_seconds: int, as_of) -> DataFrame:
-    """Keep keys whose last write plus ``ttl_seconds`` is after ``as_of``."""
+def expire(table: DataFrame, updated_at: str, ttl_seconds: int, as_of: Column) -> DataFrame:
+    """Keep keys whose last write plus ``ttl_seconds`` is after the instant ``as_of``."""
     deadline = F.timestamp_add("SECOND", F.lit(ttl_seconds), F.col(updated_at))
-    return table.where(deadline > F.lit(as_of).cast("timestamp"))
+    return table.where(deadline > as_of)

@@ -119,8 +119,7 @@ def active_user_table(spark: SparkSession, data_dir: str, ttl_seconds: int = ACT
     last = (posts.where(F.col("user.id").isNotNull())
             .groupBy(F.col("user.id").alias("user_id")).agg(F.max("created_at").alias("updated_at")))
     as_of_ts = F.to_timestamp(F.lit(as_of + " +0000"), "yyyy-MM-dd HH:mm:ss Z")
-    deadline = F.timestamp_add("SECOND", F.lit(ttl_seconds), F.col("updated_at"))
-    return last.where(deadline > as_of_ts)
+    return expire(last, "updated_at", ttl_seconds, as_of_ts)
 
 
 # The same results in plain SQL (DuckDB dialect) ---------------------------------
