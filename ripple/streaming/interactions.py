@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ripple.plans.interactions import mentions, watched_counts, window_counts
+from ripple.plans.interactions import mentions, route_of, watched_counts, window_counts
 from ripple.sources.interactions import read_csv_stream, timed_interactions
 from ripple.sources.lists import watch_list_users
 
@@ -88,3 +88,13 @@ def run_late_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
     writer = (counts.writeStream.format("parquet").outputMode("append")
               .option("path", out).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, period).start()
+
+
+def run_routes(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = False,
+               period: str = "10 seconds", null_value: str | None = None) -> StreamingQuery:
+    """Split the stream into one folder per route (``MT``, ``RT``, ``RE``, ``other``) in one pass."""
+    rows = read_csv_stream(spark, source, None, null_value)
+    routed = rows.select(route_of(F.col("interaction")).alias("route"), "user_a", "user_b", "ts", "interaction")
+    writer = (routed.writeStream.format("parquet").outputMode("append").partitionBy("route")
+              .option("path", out).option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, period).start()

@@ -55,20 +55,43 @@ def apply_global_count_batch(table: SnapshotTable, rows: DataFrame, batch_id: in
     return table.commit(row if previous is None else previous.unionByName(row), batch_id)
 
 
-def apply_word_histogram_batch(counts: SnapshotTable, posts: DataFrame, batch_id: int) -> DataFrame | None:
-    """Add one batch's words to the word-count table and return the histogram after it.
-
-    Returns None for a replayed batch (both tables stay as they were).
+def apply_word_histogram_batch(counts: SnapshotTable, changes: SnapshotTable, posts: DataFrame,
+                               batch_id: int) -> bool:
+    """Add one batch's words to the word counts and record the histogram buckets it changed.
+
+    ``changes`` accumulates ``(batch_id, bucket, keys)`` for every bucket some
+    word entered or left in the batch (0 when emptied). The histogram table is
+    committed first and the counts last, under the same batch id; a batch id
+    already committed in the counts is a replay and changes nothing.
     """
     last = counts.last_committed()
     if last is not None and batch_id <= last:
-        return None
+        return False
     batch_counts = counts_of(words_of(posts))
     current = counts.read()
-    merged = batch_counts if current is None else (
-        current.unionByName(batch_counts).groupBy("word").agg(F.sum("count").alias("count")))
-    counts.commit(merged, batch_id)
-    return count_histogram(counts.read(), "count", 10)
+    if current is None:
+        before = batch_counts.select("word", F.lit(0).cast("bigint").alias("_before"), F.col("count").alias("_after"))
+        merged = batch_counts
+    else:
+        before = (batch_counts.join(current.withColumnRenamed("count", "_before"), "word", "left")
+                  .select("word", F.coalesce("_before", F.lit(0)).alias("_before"),
+                          (F.coalesce("_before", F.lit(0)) + F.col("count")).alias("_after")))
+        merged = current.unionByName(batch_counts).groupBy("word").agg(F.sum("count").alias("count"))
+    merged = merged.persist()
+    new_b = (F.col("_after") / F.lit(10)).cast("bigint")
+    old_b = (F.col("_before") / F.lit(10)).cast("bigint")
+    touched = (before.where((F.col("_before") == 0) | (new_b != old_b))
+               .select(F.explode(F.array_compact(F.array(new_b, F.when(F.col("_before") > 0, old_b)))).alias("bucket"))
+               .distinct())
+    histogram = count_histogram(merged, "count", 10)
+    after = (touched.join(histogram, "bucket", "left")
+             .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "bucket",
+                     F.coalesce("keys", F.lit(0)).cast("bigint").alias("keys")))
+    previous = changes.read()
+    changes.commit(after if previous is None else previous.unionByName(after), batch_id)
+    committed = counts.commit(merged, batch_id)
+    merged.unpersist()
+    return committed
 
 
 def run_counter_table(spark: SparkSession, posts: DataFrame, root: str, checkpoint: str,
@@ -89,3 +112,41 @@ def run_profile_table(spark: SparkSession, posts: DataFrame, root: str, checkpoi
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=period)
     return writer.start()
+
+
+def _run(stream: DataFrame, apply, checkpoint: str, available_now: bool, period: str) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=period)
+    return writer.start()
+
+
+def run_frequency_histogram(spark: SparkSession, posts: DataFrame, root: str, checkpoint: str,
+                            available_now: bool = False, period: str = "10 seconds") -> StreamingQuery:
+    """Keep word counts (``root/counts``) and the per-batch histogram changes (``root/changes``)."""
+    counts = SnapshotTable(spark, root + "/counts")
+    changes = SnapshotTable(spark, root + "/changes")
+    return _run(posts, lambda df, bid: apply_word_histogram_batch(counts, changes, df, bid), checkpoint,
+                available_now, period)
+
+
+def run_global_count(spark: SparkSession, rows: DataFrame, root: str, checkpoint: str,
+                     available_now: bool = False, period: str = "10 seconds") -> StreamingQuery:
+    """Per micro-batch row count and exactly-once running total in the table at ``root``."""
+    table = SnapshotTable(spark, root)
+    return _run(rows, lambda df, bid: apply_global_count_batch(table, df, bid), checkpoint, available_now, period)
+
+
+def run_word_count(spark: SparkSession, posts: DataFrame, root: str, checkpoint: str,
+                   available_now: bool = False, period: str = "10 seconds") -> StreamingQuery:
+    """Running word counts kept in the streaming state store (checkpointed) and
+    published as a queryable table version after every trigger."""
+    table = SnapshotTable(spark, root)
+    counts = counts_of(words_of(posts))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.commit(batch, batch_id)
+
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=period)
+    return writer.start()

@@ -212,3 +212,35 @@ def test_blocklist_reread_and_sql_insert(spark, tmp_path):
     run_sql_insert(spark, stream, sensor_jobs.HOT_READINGS_SQL, out, str(tmp_path / "cp2"),
                    available_now=True).awaitTermination()
     assert spark_rows(spark.read.parquet(out)) == spark_rows(sensor_jobs.sql_stream_filter(spark, src))
+
+
+def test_word_count_state_and_histogram_replay(spark, tmp_path):
+    from ripple.plans.words import word_count, words_of
+    from ripple.streaming.tables import apply_word_histogram_batch, run_word_count
+    src = sf_dir("sf0.001")
+    schema = read_table(spark, src, "posts", spread=False).schema
+    posts = spark.readStream.schema(schema).option("pathGlobFilter", "posts.parquet").parquet(src)
+    root, cp = str(tmp_path / "wc"), str(tmp_path / "cp")
+    run_word_count(spark, posts, root, cp, available_now=True).awaitTermination()
+    run_word_count(spark, posts, root, cp, available_now=True).awaitTermination()
+    assert spark_rows(SnapshotTable(spark, root).read()) == spark_rows(word_count(spark, src))
+    table = read_table(spark, src, "posts", spread=False)
+    day = F.lit("2016-11-03 00:00:00").cast("timestamp")
+    counts, changes = SnapshotTable(spark, str(tmp_path / "c")), SnapshotTable(spark, str(tmp_path / "h"))
+    assert apply_word_histogram_batch(counts, changes, table.where(F.col("created_at") < day), 0)
+    assert apply_word_histogram_batch(counts, changes, table.where(F.col("created_at") >= day), 1)
+    assert not apply_word_histogram_batch(counts, changes, table.where(F.col("created_at") >= day), 1)
+    assert spark_rows(counts.read()) == spark_rows(word_count(spark, src))
+    final = {r.bucket: r.keys for r in changes.read().where("batch_id = 1").collect()}
+    hist = {r[0]: r[1] for r in spark_rows(word_count(spark, src).groupBy((F.col("count") / 10).cast("bigint"))
+                                            .count())}
+    assert all(final[b] == hist.get(b, 0) for b in final)
+
+
+def test_pair_join_stream(spark, readings_files, tmp_path):
+    from ripple.streaming.sensors import run_pair_join
+    folder, schema = readings_files
+    stream = spark.readStream.schema(schema).parquet(folder)
+    out = str(tmp_path / "pairs")
+    run_pair_join(stream, out, str(tmp_path / "cp"), available_now=True).awaitTermination()
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(sensor_jobs.sensor_pair_join(spark, sf_dir("sf0.01")))
