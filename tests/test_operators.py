@@ -42,12 +42,23 @@ EXPECTED_RANKS = {
 
 @pytest.mark.parametrize("iterations", sorted(EXPECTED_RANKS))
 @pytest.mark.parametrize("partitions", [None, 1, 3])
-def test_pagerank_small_graph(spark, iterations, partitions):
+@pytest.mark.parametrize("hot_source_edges", [graph.HOT_SOURCE_EDGES, 1])
+def test_pagerank_small_graph(spark, iterations, partitions, hot_source_edges):
     edges = spark.createDataFrame(SMALL_GRAPH, "src string, dst string")
-    got = {r.node: round(r.rank, 6) for r in graph.pagerank(edges, iterations, partitions=partitions).collect()}
+    ranks = graph.pagerank(edges, iterations, partitions=partitions, hot_source_edges=hot_source_edges)
+    got = {r.node: round(r.rank, 6) for r in ranks.collect()}
     assert got == EXPECTED_RANKS[iterations]
 
 
+def test_hot_sources_are_split(spark):
+    edges = spark.createDataFrame(SMALL_GRAPH, "src string, dst string")
+    links, hot = graph.link_table(edges, 4, hot_source_edges=1)
+    salts = {r.src: r.salts for r in hot.collect()}
+    assert salts == {"a": 3, "c": 2}
+    degrees = {(r.src, r.out_degree) for r in links.collect()}
+    assert degrees == {("a", 3), ("b", 1), ("c", 2), ("e", 1), ("f", 1)}
+
+
 def test_edge_parse_dirty_lines(spark):
     lines = spark.createDataFrame([("# comment",), ("",), ("   ",), ("1\t2",), ("  3  4 extra",), ("5",),
                                    ("6 6",), ("1\t2",), (" # not a comment? no: starts with #",)], "line string")
