@@ -112,10 +112,14 @@ def run_keyword_collector(spark: SparkSession, posts: DataFrame, keywords: list[
             src = hadoop.Path(staging)
             fs = src.getFileSystem(conf)
             fs.mkdirs(hadoop.Path(out))
-            for status in fs.listStatus(src):
-                name = status.getPath().getName()
-                if name.startswith("part-"):
-                    fs.rename(status.getPath(), hadoop.Path(f"{out}/b{batch_id:09d}-{name}"))
+            parts = sorted(st.getPath().getName() for st in fs.listStatus(src)
+                           if st.getPath().getName().startswith("part-"))
+            for i, name in enumerate(parts):
+                # Names depend only on the batch and the file's position, so a
+                # replayed batch finds its files already in place.
+                target = hadoop.Path(f"{out}/b{batch_id:09d}-{i:05d}.txt")
+                if not fs.exists(target):
+                    fs.rename(hadoop.Path(f"{staging}/{name}"), target)
         ledger.commit(spark.createDataFrame([(done + kept,)], "stored long"), batch_id)
 
     writer = posts.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
