@@ -21,7 +21,7 @@ from ripple.operators.joins import pair_join, repeated_keys
 from ripple.operators.ordered import number_rows, running_total
 from ripple.operators.sequence_check import sequence_violations
 from ripple.operators.time_windows import sliding_sums
-from ripple.session import read_table
+from ripple.session import read_table, run_folder
 from ripple.sources.sensors import decode_messages, encode_readings, key_device, key_sequence, key_text
 
 OFFSET_BUCKET = 4096
@@ -32,9 +32,15 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(read_table(spark, data_dir, "sensor_messages"))[0]
 
 
-def sensor_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed readings of every valid message (redeliveries kept)."""
-    return readings(spark, data_dir)
+def sensor_message_decode(spark: SparkSession, data_dir: str, reject_path: str | None = None) -> DataFrame:
+    """Typed readings of every valid message (redeliveries kept).
+
+    Malformed messages are written with their partition, offset and reason to
+    ``reject_path`` (default: a new run folder under the shared root).
+    """
+    good, bad = decode_messages(read_table(spark, data_dir, "sensor_messages"))
+    bad.write.mode("overwrite").parquet(reject_path or run_folder(spark, "sensor_rejects"))
+    return good
 
 
 def sensor_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -244,3 +244,16 @@ def test_pair_join_stream(spark, readings_files, tmp_path):
     out = str(tmp_path / "pairs")
     run_pair_join(stream, out, str(tmp_path / "cp"), available_now=True).awaitTermination()
     assert spark_rows(spark.read.parquet(out)) == spark_rows(sensor_jobs.sensor_pair_join(spark, sf_dir("sf0.01")))
+
+
+def test_profile_table_batches_and_replay(spark, tmp_path):
+    from ripple.plans.trending import user_profile_upsert
+    from ripple.streaming.tables import apply_profile_batch
+    src = sf_dir("sf0.001")
+    posts = read_table(spark, src, "posts", spread=False)
+    day = F.lit("2016-11-03 00:00:00").cast("timestamp")
+    table = SnapshotTable(spark, str(tmp_path / "users"))
+    assert apply_profile_batch(table, posts.where(F.col("created_at") < day), 0)
+    assert apply_profile_batch(table, posts.where(F.col("created_at") >= day), 1)
+    assert not apply_profile_batch(table, posts.where(F.col("created_at") >= day), 1)
+    assert spark_rows(table.read()) == spark_rows(user_profile_upsert(spark, src))
