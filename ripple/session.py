@@ -48,16 +48,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``Dataset.checkpoint`` has a reliable folder and return it."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    root = shared_root(spark)
-    spark.sparkContext.setCheckpointDir(root + "/rdd")
-    return spark.sparkContext.getCheckpointDir()
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/{job}/{uuid.uuid4().hex}"

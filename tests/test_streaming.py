@@ -257,3 +257,24 @@ def test_profile_table_batches_and_replay(spark, tmp_path):
     assert apply_profile_batch(table, posts.where(F.col("created_at") >= day), 1)
     assert not apply_profile_batch(table, posts.where(F.col("created_at") >= day), 1)
     assert spark_rows(table.read()) == spark_rows(user_profile_upsert(spark, src))
+
+
+def test_route_and_late_count_streams(spark, interactions_csv, tmp_path):
+    from ripple.plans.interactions import route_of
+    folder, rows = interactions_csv
+    src = folder + "/first"
+    out = str(tmp_path / "routes")
+    stream_inter.run_routes(spark, src, out, str(tmp_path / "cp"), available_now=True,
+                            null_value=NULL).awaitTermination()
+    got = spark.read.parquet(out).select("route", "user_a", "user_b", "ts", "interaction")
+    want = rows.select(route_of(F.col("interaction")).alias("route"), "user_a", "user_b", "ts", "interaction")
+    assert spark_rows(got) == spark_rows(want)
+    assert sorted(os.listdir(out)) == ["_spark_metadata", "route=MT", "route=RE", "route=RT", "route=other"]
+    late = str(tmp_path / "late")
+    query = stream_inter.run_late_counts(spark, src, late, str(tmp_path / "cp2"), lateness="1 hour",
+                                         available_now=True, null_value=NULL)
+    query.awaitTermination()
+    closed = spark.read.parquet(late)
+    assert closed.count() > 0
+    total = closed.agg(F.sum("count")).first()[0]
+    assert 0 < total <= 2 * inter.timed_interactions(rows).count()
