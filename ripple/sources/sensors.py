@@ -49,7 +49,8 @@ def _decoded_columns(messages: DataFrame) -> DataFrame:
               .when(~value_ok | temperature.isNull() | humidity.isNull(), F.lit("bad value")))
     return messages.select(
         "partition", "offset", "ts",
-        F.get(topic_parts, 2).alias("user"), F.get(topic_parts, 3).alias("location"), F.get(topic_parts, 4).alias("device_id"),
+        F.get(topic_parts, 2).alias("user"), F.get(topic_parts, 3).alias("location"),
+        F.get(topic_parts, 4).alias("device_id"),
         seq.alias("seq"), temperature.alias("temperature"), humidity.alias("humidity"),
         reason.alias("_reason"),
     )

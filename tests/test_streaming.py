@@ -215,7 +215,7 @@ def test_blocklist_reread_and_sql_insert(spark, tmp_path):
 
 
 def test_word_count_state_and_histogram_replay(spark, tmp_path):
-    from ripple.plans.words import word_count, words_of
+    from ripple.plans.words import word_count
     from ripple.streaming.tables import apply_word_histogram_batch, run_word_count
     src = sf_dir("sf0.001")
     schema = read_table(spark, src, "posts", spread=False).schema
