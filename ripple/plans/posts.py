@@ -271,7 +271,7 @@ def post_index_export(spark: SparkSession, data_dir: str, folder: str | None = N
     folder = folder or run_folder(spark, "post_index")
     docs = index_documents(read_table(spark, data_dir, "posts"))
     docs.write.mode("overwrite").partitionBy("index").parquet(folder)
-    return spark.read.parquet(folder).select("index", "doc_id", "body")
+    return spark.read.schema(docs.schema).parquet(folder).select("index", "doc_id", "body")
 
 
 def stopword_list_clean(spark: SparkSession, data_dir: str) -> DataFrame:

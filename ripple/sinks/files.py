@@ -26,9 +26,20 @@ def read_avro(spark: SparkSession, path: str, schema_json: str | None = None) ->
 
 
 def write_sequence_file(df: DataFrame, key: str, value: str, path: str, codec: str = DEFLATE_CODEC) -> None:
-    """Write two text columns as compressed key/value SequenceFiles, one file per partition."""
+    """Write two text columns as block-compressed key/value SequenceFiles, one file per partition.
+
+    The key and value classes are given explicitly, so an empty input writes
+    empty files instead of failing on type inference.
+    """
     pairs = df.select(key, value).rdd.map(lambda r: (r[0], r[1]))
-    pairs.saveAsSequenceFile(path, compressionCodecClass=codec)
+    pairs.saveAsNewAPIHadoopFile(
+        path,
+        outputFormatClass="org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
+        keyClass="org.apache.hadoop.io.Text",
+        valueClass="org.apache.hadoop.io.Text",
+        conf={"mapreduce.output.fileoutputformat.compress": "true",
+              "mapreduce.output.fileoutputformat.compress.codec": codec,
+              "mapreduce.output.fileoutputformat.compress.type": "BLOCK"})
 
 
 def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
