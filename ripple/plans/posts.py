@@ -196,10 +196,11 @@ def keyword_match(text: Column, keywords: list[str]) -> Column:
     tokens = F.transform(split_whitespace(text), lambda t: F.lower(t))
     clauses = []
     for kw in keywords:
-        words = [w.lower() for w in kw.split()]
+        words = kw.split()
         if not words:
             continue
-        clauses.append(F.forall(F.array(*[F.lit(w) for w in words]), lambda w: F.array_contains(tokens, w)))
+        wanted = F.array(*[F.lower(F.lit(w)) for w in words])
+        clauses.append(F.forall(wanted, lambda w: F.array_contains(tokens, w)))
     if not clauses:
         return F.lit(True)
     out = clauses[0]

@@ -302,3 +302,15 @@ def test_decode_and_encode_round_trip(spark):
         (1, "bad topic"), (2, "bad key"), (3, "bad value"), (4, "bad value")]
     enc = {r.offset: (r.topic, bytes(r.payload)) for r in encode_readings(readings).collect()}
     assert enc == {0: ("/users/u1/attic/dv1", b"17.5/46.7"), 5: ("/users/u1/attic/dv1", b"-2.2/65.2")}
+
+
+def test_keyword_collector_rules(spark):
+    from ripple.plans.posts import collect_keyword_posts
+    # Made-up posts for the test.
+    df = spark.createDataFrame([("en", "Spark is FAST", 0), ("en", "spark, fast", 1), ("fr", "spark fast", 2),
+                                ("en", "big data  spark", 3), (None, "spark fast", 4)],
+                               "lang string, text string, o long")
+    got = [r.text for r in collect_keyword_posts(df, ["SPARK fast", "Big Data"], 10, "o").collect()]
+    assert sorted(got) == ["Spark is FAST", "big data spark"]
+    capped = [r.text for r in collect_keyword_posts(df, [], 2, "o").collect()]
+    assert sorted(capped) == ["Spark is FAST", "spark, fast"]
