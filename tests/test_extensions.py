@@ -82,7 +82,10 @@ def test_avro_and_sequence_round_trips(spark, scratch_dir):
     back = avro_export(spark, sf_dir("sf0.001"), scratch_dir + "/avro")
     names = [f["name"] for f in json.loads(POST_AVRO_SCHEMA)["fields"]]
     assert back.columns == names
-    assert back.count() == read_table(spark, sf_dir("sf0.001"), "posts").count()
+    posts = read_table(spark, sf_dir("sf0.001"), "posts", spread=False)
+    flat = posts.select("post_id", "created_at", "text", "lang", "hashtags",
+                        F.col("user.id").alias("user_id"), F.col("user.friends_count").alias("friends_count"))
+    assert spark_rows(back) == spark_rows(flat)
     pairs = spark.createDataFrame([("k1", "v\n1"), ("k2", "")], "k string, v string")
     write_sequence_file(pairs, "k", "v", scratch_dir + "/seq")
     assert sorted(tuple(r) for r in read_sequence_file(spark, scratch_dir + "/seq").collect()) == [
