@@ -274,6 +274,8 @@ def test_route_and_late_count_streams(spark, interactions_csv, tmp_path):
     query = stream_inter.run_late_counts(spark, src, late, str(tmp_path / "cp2"), lateness="1 hour",
                                          available_now=True, null_value=NULL)
     query.awaitTermination()
+    progress = [p for p in query.recentProgress if p.get("stateOperators")]
+    assert progress and all("numRowsDroppedByWatermark" in p["stateOperators"][0] for p in progress)
     closed = spark.read.parquet(late)
     assert closed.count() > 0
     total = closed.agg(F.sum("count")).first()[0]
