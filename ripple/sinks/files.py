@@ -49,7 +49,8 @@ def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
 
 def write_delimited(df: DataFrame, folder: str, sep: str = ",", max_records: int | None = None) -> None:
     """Parallel delimited text (quoted CSV), optionally a new file every ``max_records`` rows."""
-    writer = df.write.mode("append").option("sep", sep).option("quoteAll", "true")
+    writer = (df.write.mode("append").option("sep", sep).option("quoteAll", "true")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if max_records:
         writer = writer.option("maxRecordsPerFile", max_records)
     writer.csv(folder)

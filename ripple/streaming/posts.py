@@ -46,7 +46,8 @@ def write_interval_outputs(texts: DataFrame, stop_words: DataFrame, out: str) ->
     ranked = top_fraction(counts, ["interval_start"], "count", "word", 0.5)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     (texts.select(folder, "interval_start", "text").write.mode("overwrite").options(**writer_opts)
-     .option("quoteAll", "true").partitionBy("interval").csv(out + "/posts"))
+     .option("quoteAll", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").partitionBy("interval").csv(out + "/posts"))
     (ranked.select(folder, "interval_start", "rank", "word", "count").write.mode("overwrite")
      .options(**writer_opts).partitionBy("interval").parquet(out + "/words"))
     texts.unpersist()

@@ -177,7 +177,13 @@ def test_interval_top_words_stream_closed_intervals(spark, tmp_path):
     got = spark.read.parquet(out + "/words").select("interval_start", "rank", "word", "count")
     closed = F.col("interval_start") < F.lit(cutoff) - F.expr("INTERVAL 17 MINUTES")
     assert spark_rows(got.where(closed)) == spark_rows(batch.where(closed))
-    assert spark.read.parquet(out + "/words").select("interval").distinct().count() > 0
+    folders = [f for f in os.listdir(out + "/words") if f.startswith("interval=")]
+    assert folders and all(len(f.split("=")[1]) >= 4 and f.split("=")[1].isdigit() for f in folders)
+    texts = (spark.read.option("multiLine", "true").option("ignoreLeadingWhiteSpace", "false")
+             .option("ignoreTrailingWhiteSpace", "false").schema("interval_start timestamp, text string")
+             .csv(out + "/posts").select("interval_start", "text"))
+    batch_texts = post_jobs.interval_posts(spark, src)
+    assert spark_rows(texts.where(closed)) == spark_rows(batch_texts.where(closed))
 
 
 def test_keyword_collector_stops_at_cap(spark, tmp_path):
