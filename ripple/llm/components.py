@@ -46,6 +46,7 @@ def link_groups(
     close: Callable[[DataFrame, DataFrame], Column] | None = None,
     describe: Callable[[DataFrame], DataFrame] = lambda frame: frame,
     verify: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+    turns: int = 2,
 ) -> DataFrame:
     """Components of ``members(key, id)`` under links between members of one key: ``(node, parent)``.
 
@@ -53,8 +54,9 @@ def link_groups(
     and ``verify`` keeps the linked ones of the distinct pairs ``(a, b)`` that remain.
 
     Each key's members are first compared with its smallest member only. Groups
-    that this joins into one component are done, however large. In the others,
-    members outside the smallest member's component are compared with every
+    that this joins into one component are done, however large. In the others, the
+    smallest member outside that component is compared with all, and so on for
+    ``turns`` turns. At last every member still outside is compared with every
     member of another component, so no link within a key is lost and a group of
     thousands of near copies never turns into all its pairs.
     """
@@ -70,20 +72,23 @@ def link_groups(
     shared = work.save(describe(members.join(groups, "key")), "members")
     head = shared.where(F.col("id") == F.col("first"))
     rest = shared.where(F.col("id") != F.col("first")).select(*(F.col(c).alias(c) for c in shared.columns))
-    star = work.save(compared(head, rest, F.lit(True)), "star")
-    found = connected_components(star, work, "near")
-
-    placed = work.save(
-        shared.join(found.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("component", F.coalesce("parent", "id")).drop("parent"), "placed")
-    main = work.save(placed.where(F.col("id") == F.col("first")).select("key", F.col("component").alias("main")), "main")
-    apart = work.save(placed.join(main, "key").where(F.col("component") != F.col("main")).drop("main"), "apart")
-    if apart.isEmpty():
-        return found
-    others = placed.where(F.col("id") != F.col("first")).join(apart.select("key").distinct(), "key", "left_semi")
-    others = work.save(others, "others")
-    more = compared(apart, others, apart["component"] != others["component"])
-    return connected_components(work.save(star.union(more), "links"), work, "all")
+    links = work.save(compared(head, rest, F.lit(True)), "links-1")
+    for turn in range(1, turns + 1):
+        found = connected_components(links, work, f"linked-{turn}")
+        placed = work.save(
+            shared.join(found.withColumnRenamed("node", "id"), "id", "left")
+            .withColumn("component", F.coalesce("parent", "id")).drop("parent"), f"placed-{turn}")
+        main = work.save(placed.where(F.col("id") == F.col("first")).select("key", F.col("component").alias("main")), f"main-{turn}")
+        apart = work.save(placed.join(main, "key").where(F.col("component") != F.col("main")).drop("main"), f"apart-{turn}")
+        if apart.isEmpty():
+            return found
+        open_keys = work.save(apart.groupBy("key").agg(F.min("id").alias("next")), f"open-{turn}")
+        others = work.save(placed.join(open_keys.select("key"), "key", "left_semi"), f"others-{turn}")
+        if turn < turns:
+            apart = apart.join(open_keys, "key").where(F.col("id") == F.col("next"))
+        more = compared(apart, others, apart["component"] != others["component"])
+        links = work.save(links.union(more), f"links-{turn + 1}")
+    return connected_components(links, work, "linked")
 
 
 def unsigned_hex(value: Column) -> Column:

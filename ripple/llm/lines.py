@@ -11,7 +11,7 @@ from ripple.session import table_path
 
 #: A shingle is ten characters long. One begins at every word, at every eighth
 #: character of a longer word, and at every character of scripts without spaces.
-SHINGLES = r"(?s)(?=(.{1,10}))(?:[぀-鿿]|[^\s぀-鿿]{1,8})"
+SHINGLES = r"(?s)(?=(.{1,10}))(?:[!-\u303F]{1,8}|\S)"
 HAS_WORD = r"\S"
 
 
@@ -32,6 +32,14 @@ def band_keys(hashes: Column, band_bits: int, rows: int) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i + 1, rows)))
 
 
+def bitmap(hashes: Column) -> list[Column]:
+    """256 bits, in four columns; each hash sets one. Sets that differ in n hashes differ in n bits at most."""
+    return [
+        F.aggregate(F.filter(hashes, lambda h: h.bitwiseAND(3) == part), F.lit(0).cast("long"),
+                    lambda bits, h: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, 2).bitwiseAND(63).cast("int"))))
+        for part in range(4)]
+
+
 def deduplicate_lines(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -45,7 +53,8 @@ def deduplicate_lines(
     Two lines are similar if the Jaccard similarity of their shingle sets is
     ``threshold`` or more; groups are the components of those links. MinHash bands
     find the pairs (a pair at 0.8 is found in 98 of 100 cases, one at 0.9 in
-    practically all), and every pair is verified on the whole sets. Of a group the
+    practically all). Bitmaps of the sets rule most others out inside the join, and
+    what remains is verified on the whole sets. Of a group the
     first line in the document with the smallest id stays. Lines are told apart by 64-bit hashes.
 
     The order of the remaining lines and all other columns stay. Lines without a
@@ -65,20 +74,28 @@ def deduplicate_lines(
         hashed.select("line_id", "rank", band_keys(F.col("hashes"), band_bits, rows).alias("keys"))
         .groupBy("line_id").agg(F.min("rank").alias("rank"), F.count("*").alias("copies"), F.first("keys").alias("keys")), "distinct")
 
-    sets: list[DataFrame] = []
+    sets, bits = [], [f"bits_{i}" for i in range(4)]
+
+    def describe(members: DataFrame) -> DataFrame:
+        members = work.save(members, "sharing")
+        wanted = distinct.select("line_id", "rank.row").join(members.select(F.col("id").alias("line_id")), "line_id", "left_semi")
+        text = occurrences.join(wanted, ["line_id", "row"]).groupBy("line_id").agg(F.first("line").alias("line"))
+        hashes = text.select("line_id", shingle_hashes(F.col("line")).alias("hashes"))
+        sets.append(work.save(hashes.withColumns({"shingles": F.size("hashes"), **dict(zip(bits, bitmap(F.col("hashes"))))}), "sets"))
+        return members.join(sets[0].drop("hashes").withColumnRenamed("line_id", "id"), "id")
+
+    def close(a: DataFrame, b: DataFrame) -> Column:
+        different = sum((F.bit_count(a[c].bitwiseXOR(b[c])) for c in bits), F.lit(0))
+        return different <= (1 - threshold) / (1 + threshold) * (a["shingles"] + b["shingles"])
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = work.save(pairs, f"pairs-{len(sets)}")
-        if not sets:  # the first pairs hold every line that shares a band with another
-            wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-            found = occurrences.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line"))
-            sets.append(work.save(found.select("line_id", shingle_hashes(F.col("line")).alias("hashes")), "sets"))
         left, right = (sets[0].select(F.col("line_id").alias(c), F.col("hashes").alias(f"of_{c}")) for c in "ab")
         common = F.size(F.array_intersect("of_a", "of_b"))
         return (pairs.join(left, "a").join(right, "b")
                 .where(common >= threshold * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
-    found = link_groups(distinct.select(F.explode("keys").alias("key"), F.col("line_id").alias("id")), work, verify=verify)
+    found = link_groups(
+        distinct.select(F.explode("keys").alias("key"), F.col("line_id").alias("id")), work, close, describe, verify)
     grouped = (distinct.drop("keys").join(found.withColumnRenamed("node", "line_id"), "line_id", "left")
                .withColumn("group", F.coalesce("parent", "line_id")))
     owners = grouped.groupBy("group").agg(F.min("rank").alias("rank"), F.sum("copies").alias("copies")).where(F.col("copies") > 1)
