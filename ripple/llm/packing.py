@@ -17,7 +17,9 @@ from tokenizers import Tokenizer
 from ripple.session import table_path
 
 #: Words whose tokens a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
+#: Documents whose words are held at once.
+DOCUMENTS_AT_ONCE = 256
 _tokens: dict[str, dict[bytes, bytes]] = {}
 
 
@@ -88,7 +90,7 @@ def pack_documents(
     end_token: int = 2,
     linear: float = 1.0,
     quadratic: float = 1 / 4096,
-    pool_tokens: int = 1 << 22,
+    pool_tokens: int = 1 << 21,
 ) -> DataFrame:
     """Pieces of tokenised documents, placed in sequences of ``capacity`` tokens or a smaller power of two.
 
@@ -124,13 +126,15 @@ def pack_documents(
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pool, size, first = [], 0, TaskContext.get().partitionId() << 32
         for batch in source:
-            for doc, tokens in zip(batch["id"].to_pylist(), token_bytes(batch["text"].to_pylist(), shared.value)):
-                pool.append((doc, tokens + end))
-                size += len(tokens) // 4 + 1
-                if size >= pool_tokens:
-                    out, first = packed(pool, first)
-                    yield out
-                    pool, size = [], 0
+            for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                ids, texts = (c.to_pylist() for c in batch.slice(at, DOCUMENTS_AT_ONCE).columns)
+                for doc, tokens in zip(ids, token_bytes(texts, shared.value)):
+                    pool.append((doc, tokens + end))
+                    size += len(tokens) // 4 + 1
+                    if size >= pool_tokens:
+                        out, first = packed(pool, first)
+                        yield out
+                        pool, size = [], 0
         if pool:
             yield packed(pool, first)[0]
 
