@@ -14,7 +14,7 @@ from ripple.operators.aggregates import user_activity
 from ripple.operators.ordered import running_max
 from ripple.operators.ranking import top_n
 from ripple.operators.time_windows import sliding_counts
-from ripple.session import read_table, run_folder, spread_scan
+from ripple.session import read_in_file_order, read_table, run_folder
 from ripple.sources.interactions import MENTION, REPLY, RETWEET, timed_interactions, with_event_time
 from ripple.sources.lists import watch_list_users
 
@@ -91,11 +91,9 @@ def late_interaction_counts(spark: SparkSession, data_dir: str, lateness_seconds
     window and code (``count``); late rows are dropped from the counts and
     reported per window and code (``dropped``).
     """
-    raw = read_table(spark, data_dir, "interactions", spread=False)
-    ordered = spread_scan(raw.withColumn("_arrival", F.monotonically_increasing_id()))
-    timed = timed_interactions(ordered).withColumn("_k", F.lit(0))
-    bucket = F.shiftright(F.col("_arrival"), 33)
-    seen = running_max(timed, ["_k"], ["_arrival"], bucket, F.col("event_time"), "_max_before",
+    timed = timed_interactions(read_in_file_order(spark, data_dir, "interactions")).withColumn("_k", F.lit(0))
+    bucket = F.struct("_file", F.shiftright("_row", 20).alias("part"))
+    seen = running_max(timed, ["_k"], ["_file", "_row"], bucket, F.col("event_time"), "_max_before",
                        include_current=False)
     late = F.col("event_time") < F.timestamp_add("SECOND", F.lit(-lateness_seconds), F.col("_max_before"))
     flagged = seen.withColumn("_late", F.coalesce(late, F.lit(False)))

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from ripple.functions.text import (collapse_whitespace, is_alphabetic, normalize_token,
                                    split_whitespace)
 from ripple.functions.time import floor_seconds, periods_since, utc_format
-from ripple.operators.joins import (DEFAULT_BROADCAST_ROWS, attach_spans, broadcast_if_small, horizon_of,
-                                   interval_spans, validity_intervals)
+from ripple.operators.joins import asof_attach, validity_intervals
 from ripple.operators.ordered import number_rows
 from ripple.operators.ranking import top_fraction, top_fraction_bucketed
-from ripple.session import read_table, run_folder, spread_scan
+from ripple.session import read_in_file_order, read_table, run_folder
 from ripple.sources.lists import clean_word_list
 from ripple.sources.post_logs import parse_post_log
 
@@ -42,24 +41,11 @@ def control_intervals(controls: DataFrame) -> tuple[DataFrame, DataFrame]:
     return of_kind("tags", ["tags"]), of_kind("limit", ["max_friends"])
 
 
-def attach_controls(posts: DataFrame, controls: DataFrame, ts: str = "created_at", horizon=None) -> DataFrame:
+def attach_controls(posts: DataFrame, controls: DataFrame, ts: str = "created_at") -> DataFrame:
     """Posts with the ``tags`` and ``max_friends`` in effect at ``ts``; posts before
-    either feed's first value are dropped. ``horizon`` (default: the latest
-    post time) closes each feed's open-ended last value."""
+    either feed's first value are dropped. A feed's last value holds for good."""
     tags, limits = control_intervals(controls)
-    if horizon is None:
-        horizon = horizon_of(posts, ts)
-    both = (interval_spans(tags, ["tags"], horizon).withColumn("_kind", F.lit("tags"))
-            .unionByName(interval_spans(limits, ["max_friends"], horizon).withColumn("_kind", F.lit("limit")),
-                         allowMissingColumns=True))
-    small = both.count() <= DEFAULT_BROADCAST_ROWS
-
-    def side(kind: str) -> DataFrame:
-        spans = both.where(F.col("_kind") == kind).drop("_kind")
-        return F.broadcast(spans) if small else spans
-
-    with_tags = attach_spans(posts, ts, side("tags"), ["tags"])
-    return attach_spans(with_tags, ts, side("limit"), ["max_friends"])
+    return asof_attach(asof_attach(posts, ts, tags, ["tags"]), ts, limits, ["max_friends"])
 
 
 def passes_filter(hashtags: Column, tags: Column, friends: Column, limit: Column) -> Column:
@@ -68,9 +54,9 @@ def passes_filter(hashtags: Column, tags: Column, friends: Column, limit: Column
     return F.coalesce(hit, F.lit(False)) & F.coalesce(friends < limit, F.lit(False))
 
 
-def filtered_interval_texts(posts: DataFrame, controls: DataFrame, horizon=None) -> DataFrame:
+def filtered_interval_texts(posts: DataFrame, controls: DataFrame) -> DataFrame:
     """Distinct ``(interval_start, text)`` of the posts that pass the filters in effect."""
-    attached = attach_controls(posts, controls, horizon=horizon)
+    attached = attach_controls(posts, controls)
     ok = passes_filter(F.col("hashtags"), F.col("tags"), F.col("user.friends_count"), F.col("max_friends"))
     return (attached.where(ok)
             .select(floor_seconds("created_at", INTERVAL_SECONDS).alias("interval_start"), "text")
@@ -82,7 +68,7 @@ def interval_word_counts(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     words = (texts.select("interval_start", F.explode(split_whitespace("text")).alias("w"))
              .select("interval_start", normalize_token("w").alias("word"))
              .where(is_alphabetic("word")))
-    stop = broadcast_if_small(clean_word_list(stop_words))
+    stop = clean_word_list(stop_words)
     kept = words.join(stop, "word", "left_anti")
     return kept.groupBy("interval_start", "word").agg(F.count(F.lit(1)).alias("count"))
 
@@ -94,15 +80,10 @@ def _inputs(spark, data_dir):
     return posts, controls, stop
 
 
-def _horizon(spark, data_dir):
-    """Latest post time, read without redistributing the scan (a map-side max)."""
-    return horizon_of(read_table(spark, data_dir, "posts", spread=False), "created_at")
-
-
 def interval_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 30-second interval, the most frequent half of the words of the passing posts."""
     posts, controls, stop = _inputs(spark, data_dir)
-    counts = interval_word_counts(filtered_interval_texts(posts, controls, _horizon(spark, data_dir)), stop)
+    counts = interval_word_counts(filtered_interval_texts(posts, controls), stop)
     ranked = top_fraction(counts, ["interval_start"], "count", "word", 0.5)
     return ranked.select("interval_start", F.col("rank").cast("int").alias("rank"), "word", "count")
 
@@ -110,7 +91,7 @@ def interval_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_top_words_bucketed(spark: SparkSession, data_dir: str, buckets: int = 5) -> DataFrame:
     """The top half of each of ``buckets`` MD5 word buckets per interval, ranked together."""
     posts, controls, stop = _inputs(spark, data_dir)
-    counts = interval_word_counts(filtered_interval_texts(posts, controls, _horizon(spark, data_dir)), stop)
+    counts = interval_word_counts(filtered_interval_texts(posts, controls), stop)
     ranked = top_fraction_bucketed(counts, ["interval_start"], "count", "word", buckets, 0.5)
     return ranked.select("interval_start", "bucket", F.col("rank").cast("int").alias("rank"), "word", "count")
 
@@ -118,7 +99,7 @@ def interval_top_words_bucketed(spark: SparkSession, data_dir: str, buckets: int
 def interval_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct texts of the passing posts per 30-second interval."""
     posts, controls, _ = _inputs(spark, data_dir)
-    return filtered_interval_texts(posts, controls, _horizon(spark, data_dir))
+    return filtered_interval_texts(posts, controls)
 
 
 def interval_id(ts: Column | str) -> Column:
@@ -129,7 +110,7 @@ def interval_id(ts: Column | str) -> Column:
 def post_control_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post (repeats kept) with the hashtag set and friend limit in effect at its creation."""
     posts, controls, _ = _inputs(spark, data_dir)
-    attached = attach_controls(posts, controls, horizon=_horizon(spark, data_dir))
+    attached = attach_controls(posts, controls)
     return attached.select("post_id", "created_at", "tags", "max_friends")
 
 
@@ -209,24 +190,35 @@ def keyword_match(text: Column, keywords: list[str]) -> Column:
     return out
 
 
-def collect_keyword_posts(posts: DataFrame, keywords: list[str], cap: int, order: str) -> DataFrame:
-    """English matching posts, first ``cap`` in ``order``, whitespace collapsed.
+def first_rows(rows: DataFrame, cap: int) -> DataFrame:
+    """The first ``cap`` rows in file order, by ``_file`` and ``_row``, without moving whole rows.
 
-    The cap is applied with a distributed row number (buckets of the order
-    column), never by gathering the posts in one task.
+    Counts per file find the file in which the cap is reached, and row numbers
+    there the last row to keep; both are filters on the scan that follows.
     """
+    per_file = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("n"))
+    so_far = F.sum("n").over(Window.orderBy("_file"))
+    cut = per_file.withColumn("total", so_far).where(F.col("total") >= cap).orderBy("_file").first()
+    if cut is None:
+        return rows
+    place = rows.where(F.col("_file") == cut["_file"]).select("_file", "_row")
+    numbered = number_rows(place, ["_file"], ["_row"], F.shiftright("_row", 20), "_n")
+    last = numbered.where(F.col("_n") == cap - (cut["total"] - cut["n"])).first()
+    end = last["_row"] if last else -1
+    return rows.where((F.col("_file") < cut["_file"]) | ((F.col("_file") == cut["_file"]) & (F.col("_row") <= end)))
+
+
+def collect_keyword_posts(posts: DataFrame, keywords: list[str], cap: int) -> DataFrame:
+    """The first ``cap`` matching English posts in file order, whitespace collapsed."""
     matched = posts.where((F.col("lang") == "en") & keyword_match(F.col("text"), keywords))
-    numbered = number_rows(matched.withColumn("_k", F.lit(0)), ["_k"], [order],
-                           F.shiftright(F.col(order), 33), "_n")
-    return numbered.where(F.col("_n") <= cap).select(collapse_whitespace("text").alias("text"))
+    return first_rows(matched, cap).select(collapse_whitespace("text").alias("text"))
 
 
 def keyword_collector(spark: SparkSession, data_dir: str, keywords: list[str] | None = None,
                       cap: int = COLLECTOR_CAP) -> DataFrame:
-    """English posts matching any keyword (all English posts for no keywords), up to ``cap``."""
-    raw = read_table(spark, data_dir, "posts", spread=False)
-    ordered = spread_scan(raw.withColumn("_arrival", F.monotonically_increasing_id()))
-    return collect_keyword_posts(ordered, list(keywords or []), cap, "_arrival")
+    """English posts matching any keyword (all English posts for no keywords): the first
+    ``cap`` in table order, whitespace collapsed."""
+    return collect_keyword_posts(read_in_file_order(spark, data_dir, "posts"), list(keywords or []), cap)
 
 
 # Reports and exports -----------------------------------------------------------

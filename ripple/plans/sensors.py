@@ -276,9 +276,11 @@ SELECT t."partition", window_no,
 FROM t JOIN mx USING ("partition") WHERE window_no * 10 <= mx.last GROUP BY ALL
 """
 
-SENSOR_PAIR_JOIN_SQL = "WITH " + _READINGS_SQL.strip() + r"""
+SENSOR_PAIR_JOIN_SQL = "WITH " + _READINGS_SQL.strip() + r""", once AS (
+  SELECT * FROM readings QUALIFY count(*) OVER (PARTITION BY device_id, seq) = 1
+)
 SELECT a.device_id, a.seq, a.ts, a.temperature, b.ts AS next_ts, b.temperature AS next_temperature
-FROM readings a JOIN readings b
+FROM once a JOIN once b
   ON a.device_id = b.device_id AND b.seq - 1 = a.seq
  AND b.ts >= a.ts - INTERVAL 900 SECOND AND b.ts <= a.ts + INTERVAL 900 SECOND
 """

@@ -94,16 +94,18 @@ def hashtag_counter_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROFILE_FIELDS = ["screen_name", "friends_count", "followers_count", "updated_at"]
+# What orders two profiles of a user; a table that takes further updates keeps both.
+PROFILE_SEQUENCE = ["updated_at", "post_id"]
 
 
 def profile_updates(posts: DataFrame) -> DataFrame:
-    """Latest profile per user id, sequenced by ``created_at`` then ``post_id``."""
+    """Latest profile per user id with its ``post_id``, sequenced by ``created_at`` then ``post_id``."""
     rows = posts.select(F.col("user.id").alias("user_id"), F.col("user.screen_name").alias("screen_name"),
                         F.col("user.friends_count").alias("friends_count"),
                         F.col("user.followers_count").alias("followers_count"),
                         F.col("created_at").alias("updated_at"), "post_id")
     return latest_per_key(rows.where(F.col("user_id").isNotNull()), "user_id",
-                          ["updated_at", "post_id"], PROFILE_FIELDS)
+                          PROFILE_SEQUENCE, [*PROFILE_FIELDS, "post_id"])
 
 
 def user_profile_upsert(spark: SparkSession, data_dir: str, target: DataFrame | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job in this package is written for: UTC session, adaptive
 # execution (runtime coalescing and skew-join splitting) and ANSI semantics.
@@ -35,14 +36,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by the cluster for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir``. When the setting is absent the
-    folder falls back to ``<warehouse>/_ripple`` so that it is still a location
-    every executor can reach, never a machine-local temporary folder.
+    It is read from ``spark.checkpoint.dir``. Only a session that runs on one
+    machine may do without: it uses ``<warehouse>/_ripple``. On a cluster that could
+    be a folder which other machines don't see, so a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_ripple"
     return root.rstrip("/")
@@ -69,6 +72,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     return spread_scan(df) if spread else df
 
 
+def read_in_file_order(spark: SparkSession, data_dir: str, name: str):
+    """One raw table with each row's place: ``_file``, whose names sort in the order written, and ``_row``."""
+    return spark.read.parquet(table_path(data_dir, name)).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
 def spread_scan(df):
     """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
     cores = df.sparkSession.sparkContext.defaultParallelism

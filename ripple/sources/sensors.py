@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # A finite decimal number: optional sign, digits with an optional fraction.
 DECIMAL = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)"
 # The message key: device id, '#', a non-negative decimal counter.
-KEY_PATTERN = "^(.*)#([0-9]+)$"
+KEY_PATTERN = "^(.*)#([0-9]+)\\z"
 
 
 def key_text(c="key"):
@@ -40,8 +40,8 @@ def _decoded_columns(messages: DataFrame) -> DataFrame:
     topic_ok = ((F.size(topic_parts) == 5) & (F.get(topic_parts, 0) == "") & (F.get(topic_parts, 1) == "users"))
     seq = key_sequence("key")
     value_ok = ((F.size(value_parts) == 2)
-                & F.get(value_parts, 0).rlike("^" + DECIMAL + "$")
-                & F.get(value_parts, 1).rlike("^" + DECIMAL + "$"))
+                & F.get(value_parts, 0).rlike("^" + DECIMAL + "\\z")
+                & F.get(value_parts, 1).rlike("^" + DECIMAL + "\\z"))
     temperature = F.get(value_parts, 0).try_cast("double")
     humidity = F.get(value_parts, 1).try_cast("double")
     reason = (F.when(~topic_ok, F.lit("bad topic"))

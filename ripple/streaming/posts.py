@@ -1,41 +1,34 @@
 """Interval top words on a live post stream.
 
-Posts are joined to the static control table (as-of, by time buckets),
-filtered, and reduced to distinct ``(interval_start, text)`` under a
-watermark in append mode. An interval is emitted only once the watermark has
-passed it, so it arrives whole in one micro-batch; ``foreachBatch`` then
-tokenises, counts and ranks the closed intervals and writes both outputs --
-the interval's posts (quoted CSV) and its ranking -- into one folder per
-interval id, zero-padded to four digits. Intervals without posts write
-nothing. Rewriting an interval folder is idempotent, so a replayed batch
-leaves the same files.
+Posts wait in the state of a streaming aggregation until the watermark has passed
+their interval, so an interval arrives whole in one micro-batch. ``foreachBatch``
+then reads the control table as it is at that moment, filters the posts by the
+values in effect when they were written, counts and ranks their words and writes
+both outputs -- the interval's posts (quoted CSV) and its ranking -- into one folder
+per interval id, zero-padded to four digits. Intervals without posts write nothing.
+Rewriting an interval folder is idempotent, so a replayed batch leaves the same files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ripple.functions.text import zero_pad
 from ripple.functions.time import floor_seconds
-from ripple.operators.joins import asof_attach
 from ripple.operators.ranking import top_fraction
-from ripple.plans.posts import (INTERVAL_SECONDS, control_intervals, interval_id, interval_word_counts,
-                                passes_filter)
+from ripple.plans.posts import INTERVAL_SECONDS, filtered_interval_texts, interval_id, interval_word_counts
 
 
-def closed_interval_texts(posts: DataFrame, controls: DataFrame, lateness: str, horizon) -> DataFrame:
-    """Distinct passing ``(interval_start, text)`` of a post stream, emitted when final."""
-    tags, limits = control_intervals(controls)
-    attached = asof_attach(asof_attach(posts, "created_at", tags, ["tags"], horizon=horizon),
-                           "created_at", limits, ["max_friends"], horizon=horizon)
-    ok = passes_filter(F.col("hashtags"), F.col("tags"), F.col("user.friends_count"), F.col("max_friends"))
-    return (attached.where(ok)
-            .select(floor_seconds("created_at", INTERVAL_SECONDS).alias("interval_start"), "text")
-            .withWatermark("interval_start", lateness)
-            .groupBy("interval_start", "text").agg(F.count(F.lit(1)).alias("_copies"))
-            .drop("_copies"))
+def closed_interval_posts(posts: DataFrame, lateness: str) -> DataFrame:
+    """Distinct posts of a stream, emitted when their interval is final."""
+    kept = posts.select(
+        floor_seconds("created_at", INTERVAL_SECONDS).alias("interval_start"), "created_at", "text", "hashtags",
+        F.struct("user.friends_count").alias("user"))
+    return kept.withWatermark("interval_start", lateness).groupBy(kept.columns).agg(F.count(F.lit(1)).alias("copies")).drop("copies")
 
 
 def write_interval_outputs(texts: DataFrame, stop_words: DataFrame, out: str) -> None:
@@ -53,16 +46,19 @@ def write_interval_outputs(texts: DataFrame, stop_words: DataFrame, out: str) ->
     texts.unpersist()
 
 
-def run_interval_top_words(spark: SparkSession, posts: DataFrame, controls: DataFrame, stop_words: DataFrame,
-                           out: str, checkpoint: str, horizon, lateness: str = "16 minutes",
+def run_interval_top_words(spark: SparkSession, posts: DataFrame, controls: Callable[[], DataFrame],
+                           stop_words: DataFrame, out: str, checkpoint: str, lateness: str = "16 minutes",
                            available_now: bool = False, period: str = "30 seconds") -> StreamingQuery:
-    """Start the stream; ``horizon`` closes the open-ended last control value."""
-    texts = closed_interval_texts(posts, controls, lateness, horizon)
+    """Start the stream. ``controls`` reads the control table and is called for every
+    micro-batch, so rows added while the stream runs take effect; the last value of
+    each kind holds until a later one comes."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_interval_outputs(batch, stop_words, out)
+        batch.persist()
+        write_interval_outputs(filtered_interval_texts(batch, controls()), stop_words, out)
+        batch.unpersist()
 
-    writer = (texts.writeStream.outputMode("append").foreachBatch(publish)
+    writer = (closed_interval_posts(posts, lateness).writeStream.outputMode("append").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=period)
     return writer.start()

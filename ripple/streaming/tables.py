@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ripple.operators.aggregates import count_histogram
 from ripple.operators.tables import add_counters, latest_per_key, upsert
-from ripple.plans.trending import PROFILE_FIELDS, hashtag_deltas, profile_updates
+from ripple.plans.trending import PROFILE_FIELDS, PROFILE_SEQUENCE, hashtag_deltas, profile_updates
 from ripple.plans.words import counts_of, words_of
 from ripple.sinks.snapshots import SnapshotTable
 
@@ -37,9 +37,8 @@ def apply_profile_batch(table: SnapshotTable, posts: DataFrame, batch_id: int) -
     updates = profile_updates(posts)
     if current is not None:
         # A user's stored row wins over an older update in this batch.
-        both = current.select("user_id", *PROFILE_FIELDS).unionByName(updates)
-        updates = latest_per_key(both, "user_id", ["updated_at"], PROFILE_FIELDS)
-    return table.commit(upsert(current, updates, "user_id", PROFILE_FIELDS), batch_id)
+        updates = latest_per_key(current.unionByName(updates), "user_id", PROFILE_SEQUENCE, [*PROFILE_FIELDS, "post_id"])
+    return table.commit(upsert(current, updates, "user_id", [*PROFILE_FIELDS, "post_id"]), batch_id)
 
 
 def apply_global_count_batch(table: SnapshotTable, rows: DataFrame, batch_id: int) -> bool:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ripple.operators.joins import broadcast_if_small
 from ripple.operators.ordered import number_rows
 from ripple.operators.time_windows import sliding_counts
 from ripple.plans.posts import keyword_match
@@ -39,7 +38,7 @@ def run_blocklist_word_count(spark: SparkSession, posts: DataFrame, block_list_p
         if last is not None and batch_id <= last:
             return
         block = literal_word_list(spark.read.text(block_list_path).withColumnRenamed("value", "word"))
-        words = words_of(batch).join(broadcast_if_small(block), "word", "left_anti")
+        words = words_of(batch).join(block, "word", "left_anti")
         counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
         current = table.read()
         merged = counts if current is None else (

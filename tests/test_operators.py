@@ -309,8 +309,8 @@ def test_keyword_collector_rules(spark):
     # Made-up posts for the test.
     df = spark.createDataFrame([("en", "Spark is FAST", 0), ("en", "spark, fast", 1), ("fr", "spark fast", 2),
                                 ("en", "big data  spark", 3), (None, "spark fast", 4)],
-                               "lang string, text string, o long")
-    got = [r.text for r in collect_keyword_posts(df, ["SPARK fast", "Big Data"], 10, "o").collect()]
+                               "lang string, text string, _row long").withColumn("_file", F.lit("posts"))
+    got = [r.text for r in collect_keyword_posts(df, ["SPARK fast", "Big Data"], 10).collect()]
     assert sorted(got) == ["Spark is FAST", "big data spark"]
-    capped = [r.text for r in collect_keyword_posts(df, [], 2, "o").collect()]
+    capped = [r.text for r in collect_keyword_posts(df, [], 2).collect()]
     assert sorted(capped) == ["Spark is FAST", "spark, fast"]
