@@ -20,7 +20,7 @@ from ripple.session import table_path
 REMEMBERED_WORDS = 500_000
 #: Documents whose words are held at once.
 DOCUMENTS_AT_ONCE = 256
-_tokens: dict[str, dict[bytes, bytes]] = {}
+_state: dict[str, tuple[Tokenizer, dict[bytes, bytes]]] = {}
 
 
 def token_bytes(texts: list[bytes | None], tokenizer_json: str) -> Iterator[bytes]:
@@ -29,16 +29,17 @@ def token_bytes(texts: list[bytes | None], tokenizer_json: str) -> Iterator[byte
     The tokenizer never joins letters across white space, so the ids of a text are
     those of its words, and a word is encoded once for many texts.
     """
-    if tokenizer_json not in _tokens:
-        _tokens.clear()
-        _tokens[tokenizer_json] = {}
-    known = _tokens[tokenizer_json]
+    if tokenizer_json not in _state:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core
+        _state.clear()
+        _state[tokenizer_json] = Tokenizer.from_str(tokenizer_json), {}
+    tokenizer, known = _state[tokenizer_json]
     if len(known) > REMEMBERED_WORDS:
         known.clear()
     split = [(text or b"").split() for text in texts]
     new = list({word for words in split for word in words if word not in known})
     if new:
-        encoded = Tokenizer.from_str(tokenizer_json).encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+        encoded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
         known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded)))
     for words in split:
         yield b"".join(map(known.__getitem__, words))

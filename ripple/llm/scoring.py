@@ -200,7 +200,7 @@ def score_texts(
     rows are scored, and learned from, as often as they come.
     """
     spark, work = docs.sparkSession, Workspace(docs.sparkSession, "scoring")
-    blocks = work.save(block_rows(docs, taught, id_col, text_col, classes), "blocks", maxRecordsPerFile="8")
+    blocks = work.save(block_rows(docs, taught, id_col, text_col, classes), "blocks", maxRecordsPerFile="8", compression="zstd")
 
     seen = blocks.select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("seen").alias("n"))))
     counts = work.save(seen.where(F.col("n") > 0).groupBy("word").agg(F.sum("n").alias("n")), "counts")
