@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, work: Workspace, name: str) -> DataFr
         edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")).distinct(),
         f"{name}-0")
     before, step = None, 0
-    while (now := _fingerprint(links)) != before:
+    while (now := _fingerprint(links)) != before and now[0]:
         before, step = now, step + 1
         both = links.union(links.select("parent", "node"))
         least = work.save(both.groupBy("node").agg(F.min(F.least("node", "parent")).alias("least")), f"{name}-{step}-least")
