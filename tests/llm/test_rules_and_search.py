@@ -28,7 +28,7 @@ def test_counts_of_words_lines_and_windows(spark):
 
 def test_quality_verdicts(spark):
     good = " ".join(f"the {w} of" for w in words(1, 60).split())
-    texts = [good, "too short", good.replace(" of", " ###"), words(2, 200), None]
+    texts = [good, "too short", good.replace(" of", " ###"), " ".join(f"word{i}" for i in range(200)), None]
     assert [r.failed for r in judge(documents(spark, texts), ["doc_id"]).orderBy("row.doc_id").collect()] == [
         [], ["words", "stop words"], ["symbols"], ["stop words"], ["words", "word length", "stop words"]]
 
