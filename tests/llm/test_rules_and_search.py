@@ -4,7 +4,6 @@ import random
 import re
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from ripple.llm.licences import recognise
 from ripple.llm.quality import judge
