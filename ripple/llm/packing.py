@@ -7,6 +7,7 @@ import os
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,27 @@ from tokenizers import Tokenizer
 
 from ripple.session import table_path
 
-#: Words whose tokens a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: New words after which a Python worker forgets those that it has not met since the last such time.
+REMEMBERED_WORDS = 300_000
 #: Documents whose words are held at once.
 DOCUMENTS_AT_ONCE = 256
-_state: dict[str, tuple[Tokenizer, dict[bytes, bytes]]] = {}
+#: Words encoded in one call, with a special token between them that no word can hold.
+WORDS_AT_ONCE = 4096
+BETWEEN_WORDS = " \n "
+_state: dict[str, tuple[Tokenizer, dict[bytes, bytes], dict[bytes, bytes]]] = {}
+
+
+def word_bytes(words: list[bytes], tokenizer: Tokenizer) -> Iterator[bytes]:
+    """Little-endian 32-bit token ids of each word."""
+    between = tokenizer.token_to_id(BETWEEN_WORDS)
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        text = BETWEEN_WORDS.join(w.decode("utf-8", "replace") for w in words[at:at + WORDS_AT_ONCE])
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        tokens, start = ids.tobytes(), 0
+        for end in (4 * np.flatnonzero(ids == between)).tolist():
+            yield tokens[start:end]
+            start = end + 4
+        yield tokens[start:]
 
 
 def token_bytes(texts: list[bytes | None], tokenizer_json: str) -> Iterator[bytes]:
@@ -31,16 +48,19 @@ def token_bytes(texts: list[bytes | None], tokenizer_json: str) -> Iterator[byte
     """
     if tokenizer_json not in _state:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.add_special_tokens([BETWEEN_WORDS])
         _state.clear()
-        _state[tokenizer_json] = Tokenizer.from_str(tokenizer_json), {}
-    tokenizer, known = _state[tokenizer_json]
+        _state[tokenizer_json] = tokenizer, {}, {}
+    tokenizer, known, older = _state[tokenizer_json]
     if len(known) > REMEMBERED_WORDS:
-        known.clear()
+        known, older = {}, known
+        _state[tokenizer_json] = tokenizer, known, older
     split = [(text or b"").split() for text in texts]
-    new = list({word for words in split for word in words if word not in known})
-    if new:
-        encoded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded)))
+    unmet = set().union(*split).difference(known)
+    known.update((word, older[word]) for word in unmet.intersection(older))
+    new = list(unmet.difference(older))
+    known.update(zip(new, word_bytes(new, tokenizer)))
     for words in split:
         yield b"".join(map(known.__getitem__, words))
 
