@@ -115,24 +115,29 @@ def parsed_interactions(interactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, quarantine
 
 
-def interaction_archive_table(spark: SparkSession, data_dir: str, buckets: int = 8,
-                              folder: str | None = None, file_format: str = "orc") -> DataFrame:
-    """Land parsed interactions in a table partitioned by event date and bucketed by actor.
+def archive_interactions(interactions: DataFrame, table: str, folder: str, buckets: int = 8,
+                         file_format: str = "orc") -> DataFrame:
+    """Add parsed interactions to ``table``, partitioned by event date and bucketed by actor.
 
-    Rows with a null or unparseable ``ts`` go to a quarantine folder instead.
-    The returned rows are the written table's contents.
+    The first call creates the table under ``folder``; later ones add rows, and days
+    that are new. Rows with a null or unparseable ``ts`` are added to the folder's
+    ``quarantine`` instead. Returns the whole table.
     """
-    folder = folder or run_folder(spark, "interaction_archive")
-    good, quarantine = parsed_interactions(read_table(spark, data_dir, "interactions"))
-    name = "interaction_archive_" + folder.rstrip("/").rsplit("/", 1)[-1]
-    # One task per (date, bucket): the bucket id is Spark's own bucketing hash, so
-    # each task writes one file per date partition and a busy actor is split by date.
-    bucket_id = F.pmod(F.hash("user_a"), F.lit(buckets))
-    laid_out = good.repartition("event_date", bucket_id)
-    (laid_out.write.mode("overwrite").partitionBy("event_date").bucketBy(buckets, "user_a")
-     .sortBy("user_a").format(file_format).option("path", folder + "/table").saveAsTable(name))
-    quarantine.write.mode("overwrite").parquet(folder + "/quarantine")
-    return spark.table(name).select("user_a", "user_b", "ts", "interaction", "event_date")
+    good, quarantine = parsed_interactions(interactions)
+    # Rows of one day and bucket meet in few files; adaptive execution splits large groups and joins small ones.
+    laid_out = (good.withColumn("_bucket", F.pmod(F.hash("user_a"), F.lit(buckets)))
+                .hint("rebalance", F.col("event_date"), F.col("_bucket")).drop("_bucket"))
+    (laid_out.write.mode("append").partitionBy("event_date").bucketBy(buckets, "user_a")
+     .sortBy("user_a").format(file_format).option("path", folder + "/table").saveAsTable(table))
+    quarantine.write.mode("append").parquet(folder + "/quarantine")
+    return interactions.sparkSession.table(table).select("user_a", "user_b", "ts", "interaction", "event_date")
+
+
+def interaction_archive_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive table of all interactions, newly written, with unparseable rows in quarantine."""
+    folder = run_folder(spark, "interaction_archive")
+    name = "interaction_archive_" + folder.rsplit("/", 1)[-1]
+    return archive_interactions(read_table(spark, data_dir, "interactions"), name, folder)
 
 
 def route_of(code) -> F.Column:
