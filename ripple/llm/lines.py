@@ -13,6 +13,8 @@ from ripple.session import table_path
 #: character of a longer word, and at every character of scripts without spaces.
 SHINGLES = r"(?s)(?=(.{1,10}))(?:[!-\u303F]{1,8}|\S)"
 HAS_WORD = r"\S"
+#: Far less than one shingle; keeps pairs exactly at the threshold from being lost to rounding.
+ROUNDING = 1e-6
 
 
 def shingle_hashes(line: Column) -> Column:
@@ -86,13 +88,13 @@ def deduplicate_lines(
 
     def close(a: DataFrame, b: DataFrame) -> Column:
         different = sum((F.bit_count(a[c].bitwiseXOR(b[c])) for c in bits), F.lit(0))
-        return different <= (1 - threshold) / (1 + threshold) * (a["shingles"] + b["shingles"])
+        return (1 + threshold) * different <= (1 - threshold) * (a["shingles"] + b["shingles"]) + ROUNDING
 
     def verify(pairs: DataFrame) -> DataFrame:
         left, right = (sets[0].select(F.col("line_id").alias(c), F.col("hashes").alias(f"of_{c}")) for c in "ab")
         common = F.size(F.array_intersect("of_a", "of_b"))
         return (pairs.join(left, "a").join(right, "b")
-                .where(common >= threshold * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
+                .where(common + ROUNDING >= threshold * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
     found = link_groups(
         distinct.select(F.explode("keys").alias("key"), F.col("line_id").alias("id")), work, close, describe, verify)

@@ -38,6 +38,18 @@ def test_each_group_of_similar_lines_stays_once(spark):
     assert sorted(kept) == sorted({root(x) for x in sets})
 
 
+def test_lines_exactly_at_the_threshold_are_similar(spark):
+    pick, pairs = random.Random(1), []
+    for _ in range(8):
+        text = lambda *lengths: " ".join("".join(pick.choices("abdeilmnorstu", k=n)) for n in lengths)
+        rest = text(*[4] * 14, 5, 5)
+        pairs.append((text(3, 3, 4, 4) + " " + rest, rest))
+    hashes = [shingle_hashes(F.col(c)) for c in "ab"]
+    sizes = spark.createDataFrame(pairs, "a string, b string").select(F.size(F.array_intersect(*hashes)), F.size(F.array_union(*hashes)))
+    assert all(5 * common == 4 * total for common, total in sizes.collect())
+    assert kept_lines(deduplicate_lines(documents(spark, ["\n".join(p) for p in pairs]))) == [(i, p[0]) for i, p in enumerate(pairs)]
+
+
 def test_order_blank_lines_and_the_first_document_stay(spark):
     docs = documents(spark, ["b b\n\na a\nb b", "new one\na a\n\nB B\nlast", "a a", None])
     assert {r.doc_id: r.text for r in deduplicate_lines(docs).collect()} == {0: "b b\n\na a", 1: "new one\n\nlast", 2: "", 3: None}
