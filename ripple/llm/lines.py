@@ -9,9 +9,9 @@ from ripple.llm.components import link_groups
 from ripple.llm.storage import Workspace
 from ripple.session import table_path
 
-#: A shingle is ten characters long. One begins at every word, at every eighth
-#: character of a longer word, and at every character of scripts without spaces.
-SHINGLES = r"(?s)(?=(.{1,10}))(?:[!-\u303F]{1,8}|\S)"
+#: A shingle is ten characters long and one begins at every character that nine more
+#: follow, in any script. A shorter line is a single shingle.
+SHINGLES = r"(?s)(?=(.{10}|^.{1,9}\z))."
 HAS_WORD = r"\S"
 #: Far less than one shingle; keeps pairs exactly at the threshold from being lost to rounding.
 ROUNDING = 1e-6
@@ -35,10 +35,13 @@ def band_keys(hashes: Column, band_bits: int, rows: int) -> Column:
 
 
 def bitmap(hashes: Column) -> list[Column]:
-    """256 bits, in four columns; each hash sets one. Sets that differ in n hashes differ in n bits at most."""
+    """256 bits, in four columns; each hash flips one, so that large sets do not fill them.
+
+    Sets that differ in n hashes differ in n bits at most.
+    """
     return [
         F.aggregate(F.filter(hashes, lambda h: h.bitwiseAND(3) == part), F.lit(0).cast("long"),
-                    lambda bits, h: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, 2).bitwiseAND(63).cast("int"))))
+                    lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, 2).bitwiseAND(63).cast("int"))))
         for part in range(4)]
 
 

@@ -50,6 +50,15 @@ def test_lines_exactly_at_the_threshold_are_similar(spark):
     assert kept_lines(deduplicate_lines(documents(spark, ["\n".join(p) for p in pairs]))) == [(i, p[0]) for i, p in enumerate(pairs)]
 
 
+def test_a_character_more_in_a_long_run_without_spaces_leaves_lines_similar(spark):
+    """The web address and the run of Thai letters are made up for this test."""
+    pick = random.Random(2)
+    path = "".join(pick.choices("abdeilmnorstu/-", k=380))
+    thai = "".join(pick.choices([chr(c) for c in range(0x0E01, 0x0E2F)], k=400))
+    texts = [f"http://example.org/{path}", f"https://example.org/{path}", thai, thai[:3] + "\u0E01" + thai[3:], "2 spoons", "3 spoons"]
+    assert [i for i, _ in kept_lines(deduplicate_lines(documents(spark, texts)))] == [0, 2, 4, 5]
+
+
 def test_order_blank_lines_and_the_first_document_stay(spark):
     docs = documents(spark, ["b b\n\na a\nb b", "new one\na a\n\nB B\nlast", "a a", None])
     assert {r.doc_id: r.text for r in deduplicate_lines(docs).collect()} == {0: "b b\n\na a", 1: "new one\n\nlast", 2: "", 3: None}
