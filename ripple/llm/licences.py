@@ -16,6 +16,10 @@ SENTENCES = {
     "gpl3": "under the gnu general public license version 3",
     "gpl2": "under the gnu general public license version 2",
     "gpl_terms": "under the terms of the gnu general public license as published by the free software foundation",
+    "gpl2_terms": "under the terms of the gnu general public license version 2",
+    "gpl3_terms": "under the terms of the gnu general public license version 3",
+    "gpl_version2": "gnu general public license as published by the free software foundation version 2",
+    "gpl_version3": "gnu general public license as published by the free software foundation version 3",
     "version2": "either version 2 of the license",
     "version3": "either version 3 of the license",
     "later": "or at your option any later version",
@@ -24,6 +28,9 @@ SENTENCES = {
     "cc_by": "under cc by 4 0",
     "cc_by_sa": "under cc by sa 4 0",
     "cc_by_nc": "under cc by nc 4 0",
+    "cc_by_name": "creative commons attribution 4 0 international",
+    "cc_by_sa_name": "creative commons attribution sharealike 4 0 international",
+    "cc_by_nc_name": "creative commons attribution noncommercial 4 0 international",
     "grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice shall be included in all copies",
     "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
@@ -42,6 +49,14 @@ RULES = [
     ("MIT", ["grant", "mit_notice"]),
     ("GPL-2.0-or-later", ["gpl_terms", "version2", "later"]),
     ("GPL-3.0-or-later", ["gpl_terms", "version3", "later"]),
+    ("GPL-2.0-or-later", ["gpl_terms", "gpl_version2", "later"]),
+    ("GPL-3.0-or-later", ["gpl_terms", "gpl_version3", "later"]),
+    ("GPL-2.0-or-later", ["gpl2_terms", "later"]),
+    ("GPL-3.0-or-later", ["gpl3_terms", "later"]),
+    ("GPL-2.0-only", ["gpl_terms", "gpl_version2"]),
+    ("GPL-3.0-only", ["gpl_terms", "gpl_version3"]),
+    ("GPL-2.0-only", ["gpl2_terms"]),
+    ("GPL-3.0-only", ["gpl3_terms"]),
     ("GPL-2.0-only", ["gpl2"]),
     ("GPL-3.0-only", ["gpl3"]),
     ("LGPL", ["lgpl_terms"]),
@@ -52,13 +67,17 @@ RULES = [
     ("CC-BY-4.0", ["cc_by"]),
     ("CC-BY-SA-4.0", ["cc_by_sa"]),
     ("CC-BY-NC-4.0", ["cc_by_nc"]),
+    ("CC-BY-4.0", ["cc_by_name"]),
+    ("CC-BY-SA-4.0", ["cc_by_sa_name"]),
+    ("CC-BY-NC-4.0", ["cc_by_nc_name"]),
     ("Public-Domain", ["public_domain"]),
 ]
 
 #: Every known sentence has one of these words; other texts and sentences are passed over.
 SIGNS = r"(?i)licen[sc]e|permission|permitted|redistribut|warranty|public domain|under cc|later version|endorse"
-#: A sentence ends at its punctuation before a space, or at an empty line.
-ENDS = r"[.;:!?]+\s+|\n\s*\n"
+#: A sentence ends at its punctuation before a space, or at an empty line, but not
+#: within "v. 2.0" or before "; version 2".
+ENDS = r"(?!\.(?<=\b[vV]\.)\W+\d|;\W+(?i:version)\W+\d)[.;:!?]+\s+|\n\s*\n"
 
 
 def sentence_ids(text: Column) -> Column:

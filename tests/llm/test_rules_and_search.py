@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from ripple.llm.licences import recognise
+from ripple.llm.licences import RULES, recognise
 from ripple.llm.quality import judge
 from ripple.llm.search import top_products
 from ripple.llm.secrets import findings, scan
@@ -47,6 +47,65 @@ def test_secrets_and_ledger(spark):
     assert scan(docs, ledger).count() == 0
 
 
+GNU = "This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License"
+FSF = "as published by\n * the Free Software Foundation"
+LATER = "of the License, or\n * (at your option) any later version."
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+NOTICES = [
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + """
+3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission."""),
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal in the Software
+without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""),
+    ("MIT", "Licensed under the MIT License."),
+    ("GPL-2.0-or-later", f"{GNU} {FSF}; either version 2 {LATER}"),
+    ("GPL-3.0-or-later", f"{GNU} {FSF}, either version 3 {LATER}"),
+    ("GPL-2.0-or-later", f"{GNU} {FSF}; version 2 {LATER}"),
+    ("GPL-3.0-or-later", f"{GNU} {FSF}, version 3 {LATER}"),
+    ("GPL-2.0-or-later", f"{GNU} version 2 {FSF}, or (at your option) any later version."),
+    ("GPL-3.0-or-later", f"{GNU} version 3 {FSF}, or (at your option) any later version."),
+    ("GPL-2.0-only", f"{GNU} version 2 {FSF}."),
+    ("GPL-3.0-only", f"{GNU} version 3 {FSF}."),
+    ("GPL-2.0-only", f"{GNU} {FSF}; version 2."),
+    ("GPL-3.0-only", f"{GNU} {FSF}, version 3."),
+    ("GPL-2.0-only", "Licensed under the GNU General Public License, version 2."),
+    ("GPL-3.0-only", "Licensed under the GNU General Public License, version 3."),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+             "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.'),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+    ("CC-BY-4.0", "This work is licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under CC BY-SA 4.0."),
+    ("CC-BY-NC-4.0", "This work is licensed under CC BY-NC 4.0."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("Public-Domain", "This is free and unencumbered software released into the public domain."),
+]
+
+
+def test_every_licence_is_recognised_by_its_standard_notice(spark):
+    found = recognise(documents(spark, [text for _, text in NOTICES]), ["doc_id"]).orderBy("doc_id").collect()
+    assert [r.licences for r in found] == [[name] for name, _ in NOTICES]
+    assert sorted(name for name, _ in NOTICES) == sorted(name for name, _ in RULES)
+
+
 def test_licences(spark):
     texts = [
         "Some text |\nReleased under the MIT License.\nMore",
