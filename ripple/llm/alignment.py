@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,7 +21,13 @@ from ripple.llm.storage import Workspace
 from ripple.session import table_path
 
 #: Bytes of text whose tokens are aligned at once; a longer text is aligned alone.
-BYTES_AT_ONCE = 1 << 23
+BYTES_AT_ONCE = 1 << 22
+#: Documents whose words are held at once.
+DOCUMENTS_AT_ONCE = 256
+#: Words after which a Python worker forgets their tokens.
+REMEMBERED_WORDS = 200_000
+#: A single space, at which both tokenizers begin a new token; no token of theirs has one further in.
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 #: Distinct token pairs that one task of the corpus-wide count gets on average.
 PAIRS_PER_RANGE = 1 << 20
 
@@ -58,15 +66,48 @@ class PieceTokens:
         return self.tokenizer.encode(texts, num_threads=1)
 
 
-@lru_cache(maxsize=1)
-def load(files: tuple[str, str]) -> tuple[ByteTokens, PieceTokens, list[str]]:
-    """Both tokenizers of a Python worker, and how each token is written in a list of groups.
+class Tokenizers:
+    """Two tokenizers and the tokens of the words met so far.
 
-    Entries ``2 * id`` and ``2 * id + 1`` are a token of the first vocabulary inside and
-    at the end of its group; those of the second follow.
+    ``written`` says how tokens appear in a list of groups: entries ``2 * id`` and
+    ``2 * id + 1`` are a token of the first vocabulary inside and at the end of its group;
+    those of the second follow.
     """
-    first, second = (kind(SparkFiles.get(name)) for kind, name in zip((ByteTokens, PieceTokens), files))
-    return first, second, [f"{i}{mark}" for tokens, marks in ((first, ",|"), (second, ",;")) for i in range(len(tokens.bytes)) for mark in marks]
+
+    def __init__(self, byte_file: str, piece_file: str):
+        self.both = ByteTokens(byte_file), PieceTokens(piece_file)
+        self.written = [f"{i}{mark}" for tokens, marks in zip(self.both, (",|", ",;")) for i in range(len(tokens.bytes)) for mark in marks]
+        self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        self.changed: set[str] = set()
+
+    def learn(self, words: set[str]) -> None:
+        """Encodes words not met before; ``changed`` are those that a tokenizer does not give back."""
+        if len(self.known[0]) > REMEMBERED_WORDS:
+            self.known, self.changed = ({}, {}), set()
+        new = list(words.difference(self.known[0]))
+        for tokens, known in zip(self.both, self.known):
+            for word, ids in zip(new, tokens.encode(new)):
+                known[word] = array("i", ids).tobytes()
+                if b"".join(map(tokens.bytes.__getitem__, ids)) != b" " + word.encode():
+                    self.changed.add(word)
+
+    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For either tokenizer, the number of tokens of each text and the ids of all; none for texts that one of them changes."""
+        found: tuple[list[bytes], list[bytes]] = [], []
+        for at in range(0, len(texts), DOCUMENTS_AT_ONCE):
+            split = [BETWEEN_WORDS.split(t) if t else [] for t in texts[at:at + DOCUMENTS_AT_ONCE]]
+            self.learn(set().union(*split))
+            for words in split:
+                kept = words if self.changed.isdisjoint(words) else []
+                for ids, known in zip(found, self.known):
+                    ids.append(b"".join(map(known.__getitem__, kept)))
+        return [(np.array([len(x) // 4 for x in ids], np.int64), np.frombuffer(b"".join(ids), np.int32).astype(np.int64)) for ids in found]
+
+
+@lru_cache(maxsize=1)
+def load(files: tuple[str, str]) -> Tokenizers:
+    """The tokenizers of a Python worker, from files sent to every task."""
+    return Tokenizers(*map(SparkFiles.get, files))
 
 
 def common_ends(ends_a: np.ndarray, ends_b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,26 +145,18 @@ def group_places(sizes: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, n_a:
 
 def align_texts(texts: list[str | None], files: tuple[str, str]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
     """``(n_a, n_b, n_groups, groups, pairs)`` of each text; a pair is ``id_b << 32 | id_a``."""
-    first, second, written = load(files)
-    known = [t or "" for t in texts]
-    ids = [tokens.encode(known) for tokens in (first, second)]
-    for at, text in enumerate(known):
-        whole = b" " + text.encode()
-        if not text or any(b"".join(map(tokens.bytes.__getitem__, found[at])) != whole for tokens, found in zip((first, second), ids)):
-            ids[0][at] = ids[1][at] = []
+    tokenizers = load(files)
     sizes, flat, ends = [], [], []
-    for tokens, found in zip((first, second), ids):
-        n = np.fromiter(map(len, found), np.int64, len(found))
-        of = np.fromiter((x for doc in found for x in doc), np.int64, n.sum())
-        total = np.concatenate([[0], np.cumsum(np.fromiter(map(len, tokens.bytes), np.int64)[of])])
+    for tokens, (n, ids) in zip(tokenizers.both, tokenizers.encode(texts)):
+        total = np.concatenate([[0], np.cumsum(np.fromiter(map(len, tokens.bytes), np.int64)[ids])])
         sizes.append(n)
-        flat.append(of)
+        flat.append(ids)
         ends.append(total[1:] - np.repeat(total[np.cumsum(n) - n], n))
     last_a, last_b = common_ends(*ends, *sizes)
     (a, b), (n_a, n_b) = flat, sizes
     places = group_places(n_a, last_a, last_b, len(a), len(b))
     codes = np.empty(len(a) + len(b), np.int64)
-    for place, of, last, start in ((places[0], a, last_a, 0), (places[1], b, last_b, 2 * len(first.bytes))):
+    for place, of, last, start in ((places[0], a, last_a, 0), (places[1], b, last_b, 2 * len(tokenizers.both[0].bytes))):
         ended = np.zeros(len(of), np.int64)
         ended[last] = 1
         codes[place] = start + 2 * of + ended
@@ -131,7 +164,7 @@ def align_texts(texts: list[str | None], files: tuple[str, str]) -> Iterator[tup
     text_ends, link_ends = np.cumsum(n_a + n_b), np.searchsorted(last_a, np.cumsum(n_a))
     text_at = link_at = 0
     for x, y, text_end, link_end in zip(n_a.tolist(), n_b.tolist(), text_ends.tolist(), link_ends.tolist()):
-        groups = "".join(map(written.__getitem__, codes[text_at:text_end].tolist()))[:-1]
+        groups = "".join(map(tokenizers.written.__getitem__, codes[text_at:text_end].tolist()))[:-1]
         yield x, y, link_end - link_at, groups, pairs[link_at:link_end]
         text_at, link_at = text_end, link_end
 

@@ -37,7 +37,7 @@ def plain_groups(a, b):
 
 
 def test_equals_a_comparison_of_all_token_ends(spark):
-    texts = [words(i, 1 + i) for i in range(40)] + [
+    texts = [words(i, 1 + i) for i in range(40)] + ["é 12  x\n, 3 a's don't b_c ١ ａ " * 30,
         "", None, "The <s> ends <|endoftext|> here", "two  spaces\n\tand tabs ", "é ß 漢字 🎉 naïve", "a ▁ b", "▁", " lead", "x" * 300, "ﬁne ½", words(3, 4), words(3, 4)]
     found = {r.doc_id: r for r in count_links(Workspace(spark, "test").save(align(documents(spark, texts).repartition(3), BYTE_FILE, PIECE_FILE), "aligned")).collect()}
     ends = [plain_ends(t) for t in texts]
