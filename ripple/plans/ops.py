@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ripple.functions.time import floor_seconds, millis_between
 from ripple.operators.aggregates import latency_summary, throughput_summary
-from ripple.session import read_table
-from ripple.sources.hosts import parse_counter_lines
+from ripple.operators.joins import gather_streams, match_rejects, matched_once
+from ripple.session import read_table, run_folder
+from ripple.sources.hosts import counter_rows, parse_counter_lines
 
 
 def counter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,40 @@ def fleet_latest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.sum("value").cast("bigint").alias("total"), F.count(F.lit(1)).alias("series")))
 
 
+#: What makes up a complete snapshot of a host: its disks and network devices with their counters.
+SNAPSHOT_STREAMS = {
+    "sda": ["read_bytes", "write_bytes"],
+    "sdb": ["read_bytes", "write_bytes"],
+    "nvme0n1": ["read_bytes", "write_bytes"],
+    "eth0": ["rx_bytes", "tx_bytes"],
+    "eth1": ["rx_bytes", "tx_bytes"],
+}
+SNAPSHOT_KEYS = ["host", "ts"]
+
+
+def gather_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The counters of all streams of each host and time, from a table or a stream of raw lines."""
+    return gather_streams(counter_rows(snapshots), SNAPSHOT_KEYS, "device", SNAPSHOT_STREAMS)
+
+
+def host_snapshot_join(spark: SparkSession, data_dir: str, reject_path: str | None = None) -> DataFrame:
+    """One record per host and time found exactly once in each of its disk and network streams.
+
+    All others are written to ``reject_path`` (default: a new run folder) with the
+    stream at fault. Both outputs read one grouped table, so the streams are shuffled once.
+    """
+    folder = run_folder(spark, "host_snapshots")
+    gather_snapshots(read_table(spark, data_dir, "host_counters")).write.parquet(f"{folder}/gathered")
+    gathered = spark.read.parquet(f"{folder}/gathered")
+    match_rejects(gathered, SNAPSHOT_KEYS).write.parquet(reject_path or f"{folder}/rejects")
+    return matched_once(gathered)
+
+
+def host_snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streams that lack a host's snapshot or hold it more than once, with the reason."""
+    return match_rejects(gather_snapshots(read_table(spark, data_dir, "host_counters")), SNAPSHOT_KEYS)
+
+
 def _timed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "requests")
     return rows.select("function", "status", floor_seconds("ts", 3600).alias("window_start"),
@@ -98,6 +133,34 @@ l AS (SELECT host, device, metric, arg_max(value, ts) AS value FROM v GROUP BY A
 SELECT metric, sum(value)::BIGINT AS total, count(*)::BIGINT AS series FROM l GROUP BY metric
 """
 
+_SNAPSHOT_SQL = r"""
+f AS (
+  SELECT host, timezone('UTC', ts) AS ts, source,
+         string_split_regex(trim(line, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[ \t\n\r\f\v]+') AS f
+  FROM host_counters
+), v AS (
+  SELECT host, ts, f[3] AS stream, TRY_CAST(f[6] AS BIGINT) * 512 AS a, TRY_CAST(f[10] AS BIGINT) * 512 AS b
+  FROM f WHERE source = 'diskstats' AND len(f) >= 14 AND f[3] IN ('sda', 'sdb', 'nvme0n1')
+  UNION ALL
+  SELECT host, ts, substr(f[1], 1, length(f[1]) - 1), TRY_CAST(f[2] AS BIGINT), TRY_CAST(f[10] AS BIGINT)
+  FROM f WHERE source = 'net_dev' AND f[1] IN ('eth0:', 'eth1:')
+), n AS (SELECT host, ts, stream, count(*) AS n, max(a) AS a, max(b) AS b FROM v WHERE a IS NOT NULL AND b IS NOT NULL GROUP BY ALL)"""
+
+HOST_SNAPSHOT_JOIN_SQL = "WITH " + _SNAPSHOT_SQL.strip() + r"""
+SELECT s0.host, s0.ts, s0.a AS sda_read_bytes, s0.b AS sda_write_bytes, s1.a AS sdb_read_bytes, s1.b AS sdb_write_bytes,
+       s2.a AS nvme0n1_read_bytes, s2.b AS nvme0n1_write_bytes, s3.a AS eth0_rx_bytes, s3.b AS eth0_tx_bytes,
+       s4.a AS eth1_rx_bytes, s4.b AS eth1_tx_bytes
+FROM n s0 JOIN n s1 USING (host, ts) JOIN n s2 USING (host, ts) JOIN n s3 USING (host, ts) JOIN n s4 USING (host, ts)
+WHERE s0.stream = 'sda' AND s1.stream = 'sdb' AND s2.stream = 'nvme0n1' AND s3.stream = 'eth0' AND s4.stream = 'eth1'
+  AND s0.n = 1 AND s1.n = 1 AND s2.n = 1 AND s3.n = 1 AND s4.n = 1
+"""
+
+HOST_SNAPSHOT_REJECTS_SQL = "WITH " + _SNAPSHOT_SQL.strip() + r""",
+k AS (SELECT DISTINCT host, ts FROM n), s AS (SELECT unnest(['sda', 'sdb', 'nvme0n1', 'eth0', 'eth1']) AS stream)
+SELECT k.host, k.ts, s.stream, CASE WHEN n.n IS NULL THEN 'missing' ELSE 'repeated' END AS reason
+FROM k CROSS JOIN s LEFT JOIN n ON n.host = k.host AND n.ts = k.ts AND n.stream = s.stream WHERE n.n IS DISTINCT FROM 1
+"""
+
 REQUEST_LATENCY_SQL = r"""
 WITH r AS (
   SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', ts)) AS window_start, function,

@@ -24,6 +24,7 @@ SCHEDULE_START = "2016-11-02 00:00:00"
 SCHEDULE_END = "2016-11-03 23:59:30"
 SEED = 42
 COLLECTOR_CAP = 500_000
+DEFAULT_KEYWORDS = ["when", "what if"]
 
 
 # Changing filters ---------------------------------------------------------------
@@ -208,17 +209,22 @@ def first_rows(rows: DataFrame, cap: int) -> DataFrame:
     return rows.where((F.col("_file") < cut["_file"]) | ((F.col("_file") == cut["_file"]) & (F.col("_row") <= end)))
 
 
+def is_wanted(keywords: list[str]) -> Column:
+    """English posts that match a keyword; without keywords every post, in whatever language."""
+    return (F.col("lang") == "en") & keyword_match(F.col("text"), keywords) if keywords else F.lit(True)
+
+
 def collect_keyword_posts(posts: DataFrame, keywords: list[str], cap: int) -> DataFrame:
-    """The first ``cap`` matching English posts in file order, whitespace collapsed."""
-    matched = posts.where((F.col("lang") == "en") & keyword_match(F.col("text"), keywords))
+    """The first ``cap`` wanted posts in file order, whitespace collapsed."""
+    matched = posts.where(is_wanted(keywords))
     return first_rows(matched, cap).select(collapse_whitespace("text").alias("text"))
 
 
-def keyword_collector(spark: SparkSession, data_dir: str, keywords: list[str] | None = None,
+def keyword_collector(spark: SparkSession, data_dir: str, keywords: list[str] = DEFAULT_KEYWORDS,
                       cap: int = COLLECTOR_CAP) -> DataFrame:
-    """English posts matching any keyword (all English posts for no keywords): the first
-    ``cap`` in table order, whitespace collapsed."""
-    return collect_keyword_posts(read_in_file_order(spark, data_dir, "posts"), list(keywords or []), cap)
+    """English posts matching any keyword (all posts for no keywords): the first ``cap`` in table order,
+    whitespace collapsed."""
+    return collect_keyword_posts(read_in_file_order(spark, data_dir, "posts"), keywords, cap)
 
 
 # Reports and exports -----------------------------------------------------------
@@ -350,8 +356,10 @@ SELECT iv.interval_id::BIGINT AS interval_id,
 FROM iv LEFT JOIN tg USING (interval_id) LEFT JOIN lm USING (interval_id)
 """
 
-KEYWORD_COLLECTOR_ALL_ENGLISH_SQL = r"""
-SELECT regexp_replace(text, '[ \t\n\r\f\v]+', ' ', 'g') AS text FROM posts WHERE lang = 'en'
+KEYWORD_COLLECTOR_SQL = r"""
+WITH t AS (SELECT text, string_split_regex(lower(text), '[ \t\n\r\f\v]+') AS w FROM posts WHERE lang = 'en')
+SELECT regexp_replace(text, '[ \t\n\r\f\v]+', ' ', 'g') AS text FROM t
+WHERE list_contains(w, 'when') OR list_has_all(w, ['what', 'if'])
 """
 
 DUPLICATE_POST_SQL = r"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripple.functions.time import utc_format
-from ripple.operators.ranking import top_n
+from ripple.operators.ranking import top_n, top_n_over_time
 from ripple.operators.tables import add_counters, expire, latest_per_key, upsert
 from ripple.operators.time_windows import (covered_seconds, slot_counts, trailing_window_counts,
                                            with_final_zero)
@@ -60,6 +60,30 @@ def rolling_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                        SLOT_SECONDS, WINDOW_SLOTS).alias("window_seconds"))
 
 
+def ranking_entries(reports: DataFrame) -> DataFrame:
+    """``(hashtag, count, emitted_at, report_id, position)`` of every usable entry of the partial rankings."""
+    entries = reports.select("emitted_at", "report_id", F.posexplode("rankings").alias("position", "entry"))
+    return (entries.select("entry.hashtag", "entry.count", "emitted_at", "report_id", "position")
+            .where(F.col("hashtag").isNotNull() & (F.col("count") >= 0)))
+
+
+#: What tells which of two entries of a hashtag is the later one.
+ENTRY_ORDER = ["emitted_at", "report_id", "position"]
+
+
+def merged_trending_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five hashtags with the highest counts at the end of each five-minute period with reports.
+
+    Every ranker reports its own changes; a hashtag keeps its latest count until it is
+    reported again, and leaves the ranking with a count of 0.
+    """
+    reports = read_table(spark, data_dir, "ranking_reports")
+    period = F.floor(F.unix_micros("emitted_at") / (SLOT_SECONDS * 1_000_000))
+    ranked = top_n_over_time(ranking_entries(reports).withColumn("period", period), reports.select(period.alias("period")),
+                             "hashtag", "count", ENTRY_ORDER, TOP)
+    return ranked.select(F.timestamp_seconds((F.col("period") + 1) * SLOT_SECONDS).alias("period_end"), "rank", "hashtag", "count")
+
+
 def trending_messages(ranking: DataFrame) -> DataFrame:
     """Queue messages for a ranking: per-row topic by first letter, hashtag key, JSON value.
 
@@ -152,6 +176,21 @@ SELECT window_end, hashtag, count::BIGINT AS count,
 FROM a, f
 """
 
+MERGED_RANKINGS_SQL = r"""
+WITH r AS (SELECT DISTINCT report_id, emitted_at, rankings FROM ranking_reports),
+e AS (
+  SELECT report_id, emitted_at, unnest(rankings) AS x, generate_subscripts(rankings, 1) AS position FROM r
+), v AS (
+  SELECT x.hashtag AS hashtag, x.count AS count, timezone('UTC', emitted_at) AS at, report_id, position
+  FROM e WHERE x.hashtag IS NOT NULL AND x.count >= 0
+), p AS (SELECT DISTINCT time_bucket(INTERVAL 5 MINUTE, timezone('UTC', emitted_at)) + INTERVAL 5 MINUTE AS period_end FROM r),
+l AS (
+  SELECT p.period_end, v.hashtag, arg_max(v.count, (v.at, v.report_id, v.position)) AS count
+  FROM p JOIN v ON v.at < p.period_end GROUP BY ALL
+), k AS (SELECT *, row_number() OVER (PARTITION BY period_end ORDER BY count DESC, hashtag) AS rk FROM l WHERE count > 0)
+SELECT period_end, rk::INTEGER AS rank, hashtag, count FROM k WHERE rk <= 5
+"""
+
 TOPIC_ENCODE_SQL = "WITH " + _SLOTS_SQL.strip() + r""",
 r AS (SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY count DESC, hashtag) AS rk FROM w),
 t AS (SELECT window_end, rk AS rank, hashtag, count FROM r WHERE rk <= 5)

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ripple.operators.aggregates import count_histogram
 from ripple.operators.tables import add_counters, latest_per_key, upsert
-from ripple.plans.trending import PROFILE_FIELDS, PROFILE_SEQUENCE, hashtag_deltas, profile_updates
-from ripple.plans.words import counts_of, words_of
+from ripple.plans.trending import ENTRY_ORDER, PROFILE_FIELDS, PROFILE_SEQUENCE, TOP, hashtag_deltas, profile_updates, ranking_entries
+from ripple.plans.words import counts_of, upper_count, words_of
 from ripple.sinks.snapshots import SnapshotTable
 
 
@@ -149,3 +149,38 @@ def run_word_count(spark: SparkSession, posts: DataFrame, root: str, checkpoint:
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=period)
     return writer.start()
+
+
+def run_upper_word_count(spark: SparkSession, posts: DataFrame, root: str, checkpoint: str, word: str = "THE",
+                         available_now: bool = False, period: str = "10 seconds") -> StreamingQuery:
+    """Running count of one word, kept in the state store and published as a queryable table after every trigger."""
+    table = SnapshotTable(spark, root)
+    writer = (upper_count(posts, word).writeStream.outputMode("complete")
+              .foreachBatch(lambda df, bid: table.commit(df, bid) and None).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=period)
+    return writer.start()
+
+
+def apply_ranking_batch(latest: SnapshotTable, published: SnapshotTable, reports: DataFrame, batch_id: int, n: int = TOP) -> bool:
+    """Merge one batch of partial rankings and publish the current top ``n``; False for a replayed batch.
+
+    ``latest`` holds the newest entry of every hashtag, those with 0 included, so that
+    an older report that arrives late changes nothing.
+    """
+    last = latest.last_committed()
+    if last is not None and batch_id <= last:
+        return False
+    current, entries = latest.read(), ranking_entries(reports)
+    merged = latest_per_key(entries if current is None else current.unionByName(entries), "hashtag", ENTRY_ORDER, ["count", *ENTRY_ORDER]).persist()
+    ranked = merged.where(F.col("count") > 0).orderBy(F.col("count").desc(), "hashtag").limit(n)
+    published.commit(ranked.select("hashtag", "count"), batch_id)
+    committed = latest.commit(merged, batch_id)
+    merged.unpersist()
+    return committed
+
+
+def run_merged_rankings(spark: SparkSession, reports: DataFrame, root: str, checkpoint: str,
+                        available_now: bool = False, period: str = "5 minutes") -> StreamingQuery:
+    """Keep the merged ranking current in ``root/ranking``, published once each ``period``."""
+    latest, published = (SnapshotTable(spark, f"{root}/{name}") for name in ("latest", "ranking"))
+    return _run(reports, lambda df, bid: apply_ranking_batch(latest, published, df, bid) and None, checkpoint, available_now, period)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ripple.operators.ordered import number_rows
 from ripple.operators.time_windows import sliding_counts
-from ripple.plans.posts import keyword_match
+from ripple.plans.posts import is_wanted
 from ripple.plans.words import words_of
 from ripple.functions.text import collapse_whitespace
 from ripple.sinks.snapshots import SnapshotTable
@@ -73,7 +73,7 @@ def run_sql_insert(spark: SparkSession, stream: DataFrame, select_sql: str, out:
 def run_keyword_collector(spark: SparkSession, posts: DataFrame, keywords: list[str], cap: int, out: str,
                           checkpoint: str, rows_per_file: int = 100_000, available_now: bool = False,
                           period: str = "10 seconds") -> StreamingQuery:
-    """Collect matching English posts as text lines, stopping once ``cap`` are stored.
+    """Collect the wanted posts as text lines, stopping once ``cap`` are stored.
 
     Every micro-batch writes its matching posts in parallel to a staging
     folder (a new file every ``rows_per_file`` rows), moves the finished files
@@ -96,7 +96,7 @@ def run_keyword_collector(spark: SparkSession, posts: DataFrame, keywords: list[
         kept = 0
         if room > 0:
             matched = (batch.withColumn("_arrival", F.monotonically_increasing_id())
-                       .where((F.col("lang") == "en") & keyword_match(F.col("text"), keywords))
+                       .where(is_wanted(keywords))
                        .select("_arrival", collapse_whitespace("text").alias("text"))
                        .persist())
             n = matched.count()

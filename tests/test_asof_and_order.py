@@ -42,4 +42,4 @@ def test_collector_keeps_the_first_posts_in_file_order(spark, tmp_path):
         next((tmp_path / name).glob("part-*.parquet")).rename(f"{folder}/{name}.parquet")
     english = [f"post {i}" for i in range(900) if i % 3]
     for cap in (1, 11, 66, 67, 200, 5000):
-        assert sorted(r.text for r in keyword_collector(spark, str(tmp_path), cap=cap).collect()) == sorted(english[:cap])
+        assert sorted(r.text for r in keyword_collector(spark, str(tmp_path), ["post"], cap).collect()) == sorted(english[:cap])
