@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from ripple.llm.storage import Workspace
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "parent"))).first())
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every node has one parent that has none itself."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("node").alias("id"), F.lit(1).alias("child")), F.struct(F.col("parent").alias("id"), F.lit(0).alias("child")))).alias("end"))
+    roles = ends.groupBy("end.id").agg(F.sum("end.child").alias("parents"), F.min("end.child").alias("lowest"))
+    return roles.where((F.col("parents") > 1) | ((F.col("parents") == 1) & (F.col("lowest") == 0))).isEmpty()
 
 
 def connected_components(edges: DataFrame, work: Workspace, name: str) -> DataFrame:
     """``(node, parent)`` for every node of ``edges(a, b)`` but the smallest of each component, its parent.
 
-    Alternates two steps until nothing changes: every node hands its larger
-    neighbours, then its smaller ones, to the smallest node it knows. Links never
+    Alternates two steps until every node hangs on such a parent: every node hands its
+    larger neighbours, then its smaller ones, to the smallest node it knows. Links never
     leave the cluster. The minima are saved before they are joined back, so that
     adaptive execution can split the links of a node with very many neighbours.
     """
@@ -26,9 +29,9 @@ def connected_components(edges: DataFrame, work: Workspace, name: str) -> DataFr
     links = work.save(
         edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")).distinct(),
         f"{name}-0")
-    before, step = None, 0
-    while (now := _fingerprint(links)) != before and now[0]:
-        before, step = now, step + 1
+    step = 0
+    while not _is_settled(links):
+        step += 1
         both = links.union(links.select("parent", "node"))
         least = work.save(both.groupBy("node").agg(F.min(F.least("node", "parent")).alias("least")), f"{name}-{step}-least")
         links = work.save(
@@ -51,20 +54,25 @@ def link_groups(
     """Components of ``members(key, id)`` under links between members of one key: ``(node, parent)``.
 
     ``describe`` adds columns to members, ``close`` compares them inside the join,
-    and ``verify`` keeps the linked ones of the distinct pairs ``(a, b)`` that remain.
+    and ``verify`` keeps the linked ones of the distinct pairs ``(a, b)`` that remain,
+    with all their columns.
 
     Each key's members are first compared with its smallest member only. Groups
     that this joins into one component are done, however large. In the others, the
     smallest member outside that component is compared with all, and so on for
-    ``turns`` turns. At last every member still outside is compared with every
-    member of another component, so no link within a key is lost and a group of
-    thousands of near copies never turns into all its pairs.
+    ``turns`` turns, or fewer once the members still outside make no more pairs than
+    there are members. At last each of those is compared with every member of another
+    component, so no link within a key is lost and a group of thousands of near copies
+    never turns into all its pairs. Every turn links the components found so far.
     """
-    def compared(left: DataFrame, right: DataFrame, also: Column) -> DataFrame:
+    def compared(left: DataFrame, right: DataFrame, also: Column, ends: tuple[str, str] = ("id", "id")) -> DataFrame:
         match = (left["key"] == right["key"]) & also
         pairs = left.join(right, match if close is None else match & close(left, right))
         a, b = left["id"], right["id"]
-        return verify(pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
+        swap = lambda x, y: F.when(a < b, x).otherwise(y)
+        x, y = left[ends[0]], right[ends[1]]
+        linked = verify(pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), swap(x, y).alias("of_a"), swap(y, x).alias("of_b")).distinct())
+        return linked.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
 
     groups = work.save(
         members.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
@@ -72,23 +80,31 @@ def link_groups(
     shared = work.save(describe(members.join(groups, "key")), "members")
     head = shared.where(F.col("id") == F.col("first"))
     rest = shared.where(F.col("id") != F.col("first")).select(*(F.col(c).alias(c) for c in shared.columns))
-    links = work.save(compared(head, rest, F.lit(True)), "links-1")
+    found = connected_components(compared(head, rest, F.lit(True)), work, "linked-1")
     for turn in range(1, turns + 1):
-        found = connected_components(links, work, f"linked-{turn}")
         placed = work.save(
             shared.join(found.withColumnRenamed("node", "id"), "id", "left")
             .withColumn("component", F.coalesce("parent", "id")).drop("parent"), f"placed-{turn}")
-        main = work.save(placed.where(F.col("id") == F.col("first")).select("key", F.col("component").alias("main")), f"main-{turn}")
+        is_first = F.col("id") == F.col("first")
+        main = work.save(placed.groupBy("key").agg(
+            F.max(F.when(is_first, F.col("component"))).alias("main"), F.count("*").alias("n")), f"main-{turn}")
         apart = work.save(placed.join(main, "key").where(F.col("component") != F.col("main")).drop("main"), f"apart-{turn}")
-        if apart.isEmpty():
+        outside = apart.agg(F.sum("n")).first()[0]
+        if not outside:
             return found
+        last = turn == turns or outside <= shared.count()
         open_keys = work.save(apart.groupBy("key").agg(F.min("id").alias("next")), f"open-{turn}")
-        others = work.save(placed.join(open_keys.select("key"), "key", "left_semi"), f"others-{turn}")
-        if turn < turns:
+        others = placed.join(open_keys.select("key"), "key", "left_semi")
+        if not last:
             apart = apart.join(open_keys, "key").where(F.col("id") == F.col("next"))
-        more = compared(apart, others, apart["component"] != others["component"])
-        links = work.save(links.union(more), f"links-{turn + 1}")
-    return connected_components(links, work, "linked")
+        more = compared(apart, others, apart["component"] != others["component"], ("component", "component"))
+        joined = connected_components(more, work, f"linked-{turn + 1}")
+        moved = joined.select(F.col("node").alias("parent"), F.col("parent").alias("new"))
+        found = work.save(
+            found.join(moved, "parent", "left").select("node", F.coalesce("new", "parent").alias("parent")).union(joined), f"found-{turn}")
+        if last:
+            return found
+    return found
 
 
 def unsigned_hex(value: Column) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +13,6 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ripple.session import table_path
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 #: Characters whose n-grams are hashed at once; bounds the memory that a very long text takes.
 CHARACTERS_AT_ONCE = 1 << 20
@@ -85,7 +83,7 @@ def identify(
 
     def predict(text: str | None) -> tuple[str, float]:
         labels, matrix = shared.value
-        if not labels or not text or not LETTER.search(text):
+        if not labels or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         total, n = np.zeros(len(labels)), 0
         for codes in pieces(text, max(sizes) - 1):

@@ -79,25 +79,27 @@ def deduplicate_lines(
         hashed.select("line_id", "rank", band_keys(F.col("hashes"), band_bits, rows).alias("keys"))
         .groupBy("line_id").agg(F.min("rank").alias("rank"), F.count("*").alias("copies"), F.first("keys").alias("keys")), "distinct")
 
-    sets, bits = [], [f"bits_{i}" for i in range(4)]
+    texts, bits = [], [f"bits_{i}" for i in range(4)]
 
     def describe(members: DataFrame) -> DataFrame:
         members = work.save(members, "sharing")
         wanted = distinct.select("line_id", "rank.row").join(members.select(F.col("id").alias("line_id")), "line_id", "left_semi")
         text = occurrences.join(wanted, ["line_id", "row"]).groupBy("line_id").agg(F.first("line").alias("line"))
-        hashes = text.select("line_id", shingle_hashes(F.col("line")).alias("hashes"))
-        sets.append(work.save(hashes.withColumns({"shingles": F.size("hashes"), **dict(zip(bits, bitmap(F.col("hashes"))))}), "sets"))
-        return members.join(sets[0].drop("hashes").withColumnRenamed("line_id", "id"), "id")
+        hashes = text.select("line_id", "line", shingle_hashes(F.col("line")).alias("hashes"))
+        texts.append(work.save(hashes.withColumns({"shingles": F.size("hashes"), **dict(zip(bits, bitmap(F.col("hashes"))))}).drop("hashes"), "texts"))
+        return members.join(texts[0].drop("line").withColumnRenamed("line_id", "id"), "id")
 
     def close(a: DataFrame, b: DataFrame) -> Column:
         different = sum((F.bit_count(a[c].bitwiseXOR(b[c])) for c in bits), F.lit(0))
         return (1 + threshold) * different <= (1 - threshold) * (a["shingles"] + b["shingles"]) + ROUNDING
 
     def verify(pairs: DataFrame) -> DataFrame:
-        left, right = (sets[0].select(F.col("line_id").alias(c), F.col("hashes").alias(f"of_{c}")) for c in "ab")
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        return (pairs.join(left, "a").join(right, "b")
-                .where(common + ROUNDING >= threshold * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
+        # A line takes an eighth of the room of its hashes, so lines travel and are hashed where they meet.
+        left, right = (texts[0].select(F.col("line_id").alias(c), F.col("line").alias(f"line_{c}"), F.col("shingles").alias(f"n_{c}")) for c in "ab")
+        met = pairs.join(left, "a").join(right, "b")
+        common = F.size(F.array_intersect(*(shingle_hashes(F.col(f"line_{c}")) for c in "ab")))
+        return (met.withColumn("common", common)
+                .where(F.col("common") + ROUNDING >= threshold * (F.col("n_a") + F.col("n_b") - F.col("common"))).select(*pairs.columns))
 
     found = link_groups(
         distinct.select(F.explode("keys").alias("key"), F.col("line_id").alias("id")), work, close, describe, verify)
