@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripple.functions.time import floor_seconds
+from ripple.operators.ordered import running_max
 
 
 def sliding_counts(df: DataFrame, ts: str, length: str, slide: str | None, groups: list) -> DataFrame:
@@ -71,3 +72,17 @@ def covered_seconds(window_end: Column, first_slot: Column, slot_seconds: int, w
     """Length actually covered by a window: ``min(slot ends elapsed, window_slots) * slot``."""
     elapsed = ((F.unix_micros(window_end) - F.unix_micros(first_slot)) / F.lit(slot_seconds * 1_000_000))
     return (F.least(elapsed.cast("bigint"), F.lit(window_slots)) * F.lit(slot_seconds)).cast("bigint")
+
+
+def session_starts(rows: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
+    """``rows`` with ``session_start``: a key's session goes on while its next row comes within ``gap_seconds``.
+
+    Rows are handled by key and ``bucket_seconds`` of time, and only the last time of each
+    bucket is carried into the next ones, so a session may span buckets and a busy key many tasks.
+    """
+    bucket = floor_seconds(ts, bucket_seconds)
+    known = running_max(rows, [key], [F.col(ts)], bucket, F.col(ts), "_previous", include_current=False)
+    late = F.unix_micros(ts) - F.unix_micros("_previous") > gap_seconds * 1_000_000
+    begins = known.withColumn("_start", F.when(F.col("_previous").isNull() | late, F.col(ts)))
+    order = [F.col(ts), F.col("_start").asc_nulls_last()]
+    return running_max(begins, [key], order, bucket, F.col("_start"), "session_start").drop("_previous", "_start")

@@ -13,7 +13,7 @@ from ripple.functions.time import floor_seconds, utc_date
 from ripple.operators.aggregates import user_activity
 from ripple.operators.ordered import running_max
 from ripple.operators.ranking import top_n
-from ripple.operators.time_windows import sliding_counts
+from ripple.operators.time_windows import session_starts, sliding_counts
 from ripple.session import read_in_file_order, read_table, run_folder
 from ripple.sources.interactions import MENTION, REPLY, RETWEET, timed_interactions, with_event_time
 from ripple.sources.lists import watch_list_users
@@ -171,6 +171,20 @@ def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.select("user_a", "mentions", "retweets", "replies", "total", "first_ts", "last_ts")
 
 
+#: An account that is silent for longer begins a new session.
+SESSION_GAP_SECONDS = 30 * 60
+
+
+def activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's sessions of continuous activity: when they began and ended, their interactions and distinct targets."""
+    rows = timed_interactions(read_table(spark, data_dir, "interactions")).where(F.col("user_a").isNotNull())
+    placed = session_starts(rows.select("user_a", "user_b", "event_time"), "user_a", "event_time", SESSION_GAP_SECONDS)
+    # Counted by target first, so that a very busy session is spread over its targets.
+    by_target = placed.groupBy("user_a", "session_start", "user_b").agg(F.count(F.lit(1)).alias("n"), F.max("event_time").alias("last"))
+    return by_target.groupBy("user_a", "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("n").alias("interactions"), F.count("user_b").alias("targets"))
+
+
 def distinct_active_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct acting users per hour (HyperLogLog, about ``rsd`` relative error)."""
     rows = timed_interactions(read_table(spark, data_dir, "interactions")).where(F.col("user_a").isNotNull())
@@ -229,6 +243,15 @@ SELECT user_a,
 FROM parsed WHERE user_a IS NOT NULL GROUP BY user_a
 """
 
+ACTIVITY_SESSIONS_SQL = "WITH " + _PARSED_SQL.strip() + r""",
+g AS (
+  SELECT user_a, user_b, t, coalesce(t - lag(t) OVER (PARTITION BY user_a ORDER BY t) > INTERVAL 30 MINUTE, true) AS new
+  FROM parsed WHERE t IS NOT NULL AND user_a IS NOT NULL
+), s AS (SELECT *, sum(new::INT) OVER (PARTITION BY user_a ORDER BY t RANGE UNBOUNDED PRECEDING) AS no FROM g)
+SELECT user_a, min(t) AS session_start, max(t) AS session_end, count(*)::BIGINT AS interactions, count(DISTINCT user_b)::BIGINT AS targets
+FROM s GROUP BY user_a, no
+"""
+
 DISTINCT_ACTIVE_USERS_EXACT_SQL = "WITH " + _PARSED_SQL.strip() + r"""
 SELECT time_bucket(INTERVAL 1 HOUR, t) AS window_start, count(DISTINCT user_a)::DOUBLE AS active_users
 FROM parsed WHERE t IS NOT NULL AND user_a IS NOT NULL GROUP BY 1

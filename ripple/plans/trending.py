@@ -60,6 +60,26 @@ def rolling_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                        SLOT_SECONDS, WINDOW_SLOTS).alias("window_seconds"))
 
 
+def related_hashtags(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every hashtag, the ``n`` others most typical of its posts: those they share, of all that hold either.
+
+    Pairs are counted once for both directions and before any shuffle, so a hashtag in
+    a third of all posts is one row for each partner and task.
+    """
+    posts = read_table(spark, data_dir, "posts").select("post_id", "hashtags").dropDuplicates(["post_id"])
+    tags = F.array_sort(F.array_distinct(F.filter(F.transform("hashtags", F.lower), lambda t: t != "")))
+    tagged = posts.select(tags.alias("tags"))
+    sizes = tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (tagged.select("tags", F.posexplode("tags").alias("at", "tag"))
+             .select("tag", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("related"))
+             .groupBy("tag", "related").agg(F.count(F.lit(1)).alias("together")))
+    sized = pairs.join(sizes, "tag").join(sizes.select(F.col("tag").alias("related"), F.col("n").alias("m")), "related")
+    similar = sized.withColumn("similarity", F.col("together") / (F.col("n") + F.col("m") - F.col("together")))
+    columns = ["together", "similarity"]
+    both = similar.select("tag", "related", *columns).union(similar.select("related", "tag", *columns))
+    return top_n(both, ["tag"], "similarity", "related", n).select("tag", "rank", "related", *columns)
+
+
 def ranking_entries(reports: DataFrame) -> DataFrame:
     """``(hashtag, count, emitted_at, report_id, position)`` of every usable entry of the partial rankings."""
     entries = reports.select("emitted_at", "report_id", F.posexplode("rankings").alias("position", "entry"))
@@ -176,6 +196,16 @@ SELECT window_end, hashtag, count::BIGINT AS count,
 FROM a, f
 """
 
+RELATED_HASHTAGS_SQL = r"""
+WITH p AS (SELECT post_id, any_value(hashtags) AS h FROM posts GROUP BY post_id),
+t AS (SELECT DISTINCT post_id, lower(x) AS tag FROM (SELECT post_id, unnest(h) AS x FROM p) WHERE x <> ''),
+n AS (SELECT tag, count(*) AS n FROM t GROUP BY tag),
+g AS (SELECT a.tag, b.tag AS related, count(*) AS together FROM t a JOIN t b ON a.post_id = b.post_id AND a.tag <> b.tag GROUP BY ALL),
+s AS (SELECT g.*, g.together / (a.n + b.n - g.together) AS similarity FROM g JOIN n a ON a.tag = g.tag JOIN n b ON b.tag = g.related),
+r AS (SELECT *, row_number() OVER (PARTITION BY tag ORDER BY similarity DESC, related) AS rk FROM s)
+SELECT tag, rk::INTEGER AS rank, related, together::BIGINT AS together, similarity FROM r WHERE rk <= 10
+"""
+
 MERGED_RANKINGS_SQL = r"""
 WITH r AS (SELECT DISTINCT report_id, emitted_at, rankings FROM ranking_reports),
 e AS (

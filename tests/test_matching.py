@@ -1,4 +1,4 @@
-"""One-to-one joins of several streams, lookups and merged rankings on hand-worked rows."""
+"""Joins, rankings, sessions and graph walks on hand-worked rows."""
 
 import datetime as dt
 import random
@@ -6,8 +6,10 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from ripple.operators.graph import second_neighbours, trace_roots
 from ripple.operators.joins import enrich, gather_streams, match_rejects, matched_once
 from ripple.operators.ranking import top_n_over_time
+from ripple.operators.time_windows import session_starts
 from ripple.plans.ops import host_snapshot_join, host_snapshot_rejects
 from ripple.session import read_table
 from ripple.sinks.snapshots import SnapshotTable
@@ -86,3 +88,33 @@ def test_chosen_word_is_kept_as_a_table(spark, tmp_path):
         spark.createDataFrame([(t,) for t in texts], "text string").write.mode("append").parquet(landing)
         run_upper_word_count(spark, spark.readStream.schema("text string").parquet(landing), root, state, available_now=True).awaitTermination()
         assert [tuple(r) for r in SnapshotTable(spark, root).read().collect()] == [("THE", count)]
+
+
+def test_roots_of_long_chains(spark):
+    """A chain of 300, a star around its end, and a lone node."""
+    parents = [(0, None), (1000, None)] + [(i, i - 1) for i in range(1, 300)] + [(i, 299) for i in range(400, 420)]
+    found = {r.id: (r.root, r.depth) for r in trace_roots(spark.createDataFrame(parents, "id long, up long"), "id", "up").collect()}
+    assert found == {0: (0, 0), 1000: (1000, 0)} | {i: (0, i) for i in range(1, 300)} | {i: (0, 300) for i in range(400, 420)}
+
+
+def test_split_hubs_change_no_pair(spark):
+    pick = random.Random(3)
+    links = {(pick.randrange(40), pick.randrange(40)) for _ in range(200)} | {(i, 99) for i in range(40)} | {(99, i) for i in range(0, 40, 3)}
+    links = {(a, b) for a, b in links if a != b}
+    expected = {}
+    for a, b in links:
+        for c, d in links:
+            if b == c and a != d and (a, d) not in links:
+                expected[a, d] = expected.get((a, d), 0) + 1
+    frame = spark.createDataFrame(sorted(links), "src long, dst long")
+    for size in (7, 1_000_000):
+        assert {(r.src, r.dst): r.via for r in second_neighbours(frame, size).collect()} == expected
+
+
+def test_sessions_span_buckets_and_end_after_the_gap(spark):
+    at = lambda minute: dt.datetime(2016, 11, 2) + dt.timedelta(minutes=minute)
+    minutes = [50, 50, 80, 110, 140, 171, 171, 300]  # 30 minutes apart is one session, 31 is not
+    rows = spark.createDataFrame([("a", at(m)) for m in minutes] + [("b", at(60))], "who string, at timestamp")
+    found = session_starts(rows, "who", "at", 1800).collect()
+    starts = sorted((r.who, r["at"], r.session_start) for r in found)
+    assert starts == [("a", at(m), at(50 if m <= 140 else 171 if m < 300 else 300)) for m in minutes] + [("b", at(60), at(60))]
