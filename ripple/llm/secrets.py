@@ -58,7 +58,8 @@ def scan(docs: DataFrame, ledger: DataFrame | None = None, text_col: str = "text
 
     A blob is a text named by its SHA-256, whichever documents or versions of them
     hold it. ``versions`` are the rule versions that it was searched with, and
-    ``spans`` the findings as ``(kind, start, end)`` in code points, end exclusive.
+    ``spans`` the findings as ``(kind, start, end, version)`` in code points, end
+    exclusive, with the version of the rule that made each.
     With the ``ledger`` of earlier scans, only blobs and rule versions that it does
     not pair yet are searched; append the result to it.
     """
@@ -82,14 +83,25 @@ def scan(docs: DataFrame, ledger: DataFrame | None = None, text_col: str = "text
         found.where(F.col("value") >= least)
         .groupBy("blob").agg(F.array_sort(F.collect_list(F.struct((F.col("end") - F.col("length")).alias("start"), "rule", "end"))).alias("spans")))
     named = F.transform("spans", lambda s: F.struct(
-        F.element_at(F.array(*(F.lit(rule.kind) for rule in rules)), s["rule"] + 1).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+        F.element_at(F.array(*(F.lit(rule.kind) for rule in rules)), s["rule"] + 1).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+        F.element_at(todo, s["rule"] + 1).alias("version")))
     return searched.select("blob", "versions").join(spans, "blob", "left").select(
-        "blob", "versions", F.coalesce(named, F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")).alias("spans"))
+        "blob", "versions", F.coalesce(named, F.array().cast("array<struct<kind:string,start:bigint,end:bigint,version:string>>")).alias("spans"))
 
 
-def findings(docs: DataFrame, ledger: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id_col, spans)`` of every row of ``docs``, from the ledger's rows about its text."""
+def findings(docs: DataFrame, ledger: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: list[Rule] = RULES) -> DataFrame:
+    """``(id_col, spans)`` of every row of ``docs``, from the ledger's rows about its text.
+
+    ``spans`` are ``(kind, start, end)`` by start, then in the order of ``rules``. Only
+    the versions in ``rules`` count: what a rule found before it changed stays in the
+    ledger and out of the result. Repeated rows have equal findings, and pairs that the
+    ledger holds twice count once.
+    """
+    current = F.array(*(F.lit(rule.version) for rule in rules))
+    placed = lambda s: F.struct(s["start"].alias("start"), F.array_position(current, s["version"]).alias("rule"), s["end"].alias("end"), s["kind"].alias("kind"))
     spans = ledger.where(F.size("spans") > 0).groupBy("blob").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    sorted_spans = F.array_sort(F.array_distinct(F.transform(F.filter("spans", lambda s: F.array_contains(current, s["version"])), placed)))
+    spans = spans.select("blob", F.transform(sorted_spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
     spans = Workspace(docs.sparkSession, "secrets").save(spans, "findings")
     paths = docs.select(F.col(id_col), content_address(F.col(text_col)).alias("blob"))
     return paths.join(spans, "blob", "left").select(

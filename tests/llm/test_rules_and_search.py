@@ -43,7 +43,7 @@ def test_secrets_and_ledger(spark):
         0: [("assign", 2, 21), ("hex", 26, 54)], 1: [("access", 3, 25), ("assign", 41, 58)], 2: [], 3: [], 4: []}
 
     more = documents(spark, ["nothing", "new secret: abcdef1"])
-    assert [[tuple(s) for s in r.spans] for r in scan(more, ledger).collect()] == [[("assign", 4, 19)]]
+    assert [[tuple(s)[:3] for s in r.spans] for r in scan(more, ledger).collect()] == [[("assign", 4, 19)]]
     assert scan(docs, ledger).count() == 0
 
 
@@ -138,3 +138,18 @@ def test_odd_rows(spark):
     docs = odd_documents(spark)
     for frame in (docs, docs.limit(0)):
         assert judge(frame, ["doc_id"]).count() == findings(frame, scan(frame)).count() == recognise(frame, docs.columns).count() == frame.count()
+
+
+def test_findings_of_a_changed_rule_replace_the_old_ones(spark):
+    """The secret is made up for the test."""
+    from ripple.llm.secrets import RULES
+
+    docs = documents(spark, ["a password=abcdef12345 and " + "0a" * 14, None])
+    first = scan(docs)
+    changed = [r._replace(least=11) if r.kind == "assign" else r for r in RULES]
+    second = scan(docs, first, rules=changed)
+    assert [len(r.versions) for r in second.collect()] == [1, 1]
+    both = first.union(second).union(second).cache()
+    for rules in (RULES, changed):
+        found = findings(docs, both, rules=rules).orderBy("doc_id").collect()
+        assert [[tuple(s) for s in r.spans] for r in found] == [[("assign", 2, 22), ("hex", 27, 55)], []]
