@@ -43,10 +43,10 @@ def mentions(interactions: DataFrame) -> DataFrame:
 def watched_counts(interactions: DataFrame, users: DataFrame, codes: list[str] | None = None) -> DataFrame:
     """All-time rows per watched ``user_a`` (optionally only some codes).
 
-    The watch list is one line, so it is broadcast into a semi-join.
+    Spark broadcasts the watch list while it is small.
     """
     rows = interactions if codes is None else interactions.where(F.col("interaction").isin(codes))
-    listed = rows.join(F.broadcast(users.select(F.col("user").alias("user_a"))), "user_a", "left_semi")
+    listed = rows.join(users.select(F.col("user").alias("user_a")), "user_a", "left_semi")
     return listed.groupBy("user_a").agg(F.count(F.lit(1)).alias("count"))
 
 
