@@ -46,7 +46,7 @@ def attach_controls(posts: DataFrame, controls: DataFrame, ts: str = "created_at
     """Posts with the ``tags`` and ``max_friends`` in effect at ``ts``; posts before
     either feed's first value are dropped. A feed's last value holds for good."""
     tags, limits = control_intervals(controls)
-    return asof_attach(asof_attach(posts, ts, tags, ["tags"]), ts, limits, ["max_friends"])
+    return asof_attach(asof_attach(posts, ts, tags, ["tags"]), ts, limits, ["max_friends"], times=posts)
 
 
 def passes_filter(hashtags: Column, tags: Column, friends: Column, limit: Column) -> Column:
