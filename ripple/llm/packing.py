@@ -58,7 +58,7 @@ def token_bytes(texts: list[bytes | None], tokenizer_json: str) -> Iterator[byte
         _state[tokenizer_json] = tokenizer, known, older
     split = [(text or b"").split() for text in texts]
     unmet = set().union(*split).difference(known)
-    known.update((word, older[word]) for word in unmet.intersection(older))
+    known.update((word, older[word]) for word in unmet if word in older)
     new = list(unmet.difference(older))
     known.update(zip(new, word_bytes(new, tokenizer)))
     for words in split:
