@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ripple.llm.storage import Workspace
 from ripple.session import table_path
 
+#: A higher rate is drawn in parts of at most this mean, whose sum has the same distribution.
+RATE_AT_ONCE = 64
 
 def uniform(*columns: Column) -> Column:
     """A number in [0, 1) that is fixed by the values of ``columns``."""
@@ -46,7 +48,8 @@ def mix_sources(
     one more per document. Each document is repeated a Poisson number of times with
     that mean, drawn by a hash of ``seed``, id and text: the same call gives the same
     mix, also after a lost executor, and rows that repeat both id and text repeat
-    alike. The shuffle sends every copy to a random place. Columns stay as they are.
+    alike. A tiny source with a large share has a high rate; its documents are drawn
+    in parts, so the work grows with the copies made. The shuffle sends every copy to a random place. Columns stay as they are.
     """
     length = F.coalesce(F.length(text_col), F.lit(0)) + 1
     sources = Workspace(docs.sparkSession, "mixing").save(
@@ -58,16 +61,18 @@ def mix_sources(
     totals = sources.agg(F.sum("has"), F.sum(weight)).first()
     target, weights_sum = (x or 1.0 for x in totals)
     rate = weight / weights_sum * size * target / F.col("has")
-    rates = sources.where(weight > 0).select("source", cumulative_poisson(rate).alias("sums"))
+    parts = F.ceil(rate / RATE_AT_ONCE)
+    rates = sources.where(weight > 0).select("source", parts.alias("parts"), cumulative_poisson(rate / parts).alias("sums"))
 
     drawn = docs.select(
         F.struct("*").alias("doc"), F.col(source_col).alias("of"), F.xxhash64(F.lit(seed), id_col, text_col).alias("row"))
     drawn = drawn.join(rates, F.col("of").eqNullSafe(F.col("source")))
-    copies = F.size(F.filter("sums", lambda p: p <= uniform(F.col("row"))))
+    drawn = drawn.select("doc", "row", "sums", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("parts"))).alias("part"))
+    copies = F.size(F.filter("sums", lambda p: p <= uniform(F.col("row"), F.col("part"))))
     return (
-        drawn.select("doc", "row", copies.alias("copies")).where(F.col("copies") > 0)
-        .select("doc", "row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-        .select("doc", F.xxhash64("row", "copy").alias("place"))
+        drawn.select("doc", "row", "part", copies.alias("copies")).where(F.col("copies") > 0)
+        .select("doc", "row", "part", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+        .select("doc", F.xxhash64("row", "part", "copy").alias("place"))
         .repartition("place").sortWithinPartitions("place").select("doc.*"))
 
 

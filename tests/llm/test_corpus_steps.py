@@ -55,6 +55,18 @@ def test_mix_reaches_the_weights(spark):
     assert len(even) == 3 and max(even.values()) < 1.3 * min(even.values())
 
 
+def test_tiny_sources_repeat_by_the_distribution(spark):
+    """The copies of 400 documents at a mean near 300 vary as a Poisson distribution does."""
+    docs = documents(spark, [words(i, 10) for i in range(8400)], source=["tiny"] * 400 + ["big"] * 8000)
+    counts = [r["count"] for r in mix_sources(docs, {"tiny": 1}, size=14.3).groupBy("doc_id").count().collect()]
+    mean = np.mean(counts)
+    assert len(counts) == 400 and 280 < mean < 320 and 0.75 < np.var(counts) / mean < 1.3
+    texts = [words(i, 10) for i in range(2000)]
+    rate = 100 * sum(len(t) + 1 for t in texts) / (len(texts[0]) + 1)
+    one = documents(spark, texts, source=["one"] + ["big"] * 1999)
+    assert abs(mix_sources(one, {"one": 1}, size=100).count() - rate) < 5 * rate ** 0.5
+
+
 def test_packed_tokens_are_those_of_the_documents(spark):
     texts = [words(i, 3 + i * i) for i in range(60)] + ["Don't stop it, É é ß!\n\n12 <b>", "", None, words(1, 30_000)]
     pieces = pack_documents(documents(spark, texts)).collect()
