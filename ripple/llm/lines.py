@@ -57,8 +57,8 @@ def deduplicate_lines(
 
     Two lines are similar if the Jaccard similarity of their shingle sets is
     ``threshold`` or more; groups are the components of those links. MinHash bands
-    find the pairs (a pair at 0.8 is found in 98 of 100 cases, one at 0.9 in
-    practically all). Bitmaps of the sets rule most others out inside the join, and
+    find the pairs (a pair at 0.8 is found in 98 of 100 cases, or 94 if the lines have
+    only 5 shingles; one at 0.9 in practically all). Bitmaps of the sets rule most others out inside the join, and
     what remains is verified on the whole sets. Of a group the
     first line in the document with the smallest id stays. Lines are told apart by 64-bit hashes.
 

@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ripple.llm.lines import deduplicate_lines, shingle_hashes
+from ripple.llm.lines import band_keys, deduplicate_lines, shingle_hashes
 
 from .rows import documents, odd_documents, words
 
@@ -50,6 +50,19 @@ def test_lines_exactly_at_the_threshold_are_similar(spark):
     assert kept_lines(deduplicate_lines(documents(spark, ["\n".join(p) for p in pairs]))) == [(i, p[0]) for i, p in enumerate(pairs)]
 
 
+def test_bands_find_pairs_at_the_threshold_at_every_length(spark):
+    """The second line lacks the first fifth of the shingles, so every pair is at exactly 0.8."""
+    pick, pairs = random.Random(6), []
+    for shingles in (5, 10, 20, 50, 200):
+        for _ in range(1000):
+            line = "".join(pick.choices("abdeilmnorstu ", k=shingles + 9))
+            pairs.append((shingles, line, line[shingles // 5:]))
+    hashed = spark.createDataFrame(pairs, "shingles int, a string, b string").select("shingles", *(shingle_hashes(F.col(c)).alias(c) for c in "ab")).cache()
+    found = hashed.select("shingles", F.arrays_overlap(*(band_keys(F.col(c), 3, 4) for c in "ab")).cast("int").alias("met"))
+    recall = {r.shingles: r.recall for r in found.groupBy("shingles").agg(F.avg("met").alias("recall")).collect()}
+    assert len(recall) == 5 and min(recall.values()) >= 0.9, recall
+
+
 def test_a_character_more_in_a_long_run_without_spaces_leaves_lines_similar(spark):
     """The web address and the run of Thai letters are made up for this test."""
     pick = random.Random(2)
