@@ -1,7 +1,14 @@
-"""Removal of repeated and nearly repeated lines across a corpus, with DataFrame functions only."""
+"""Removal of repeated and nearly repeated lines across a corpus.
+
+Spark finds, joins and groups the lines; their shingles are hashed in Arrow batches.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +18,150 @@ from ripple.session import table_path
 
 #: A shingle is ten characters long and one begins at every character that nine more
 #: follow, in any script. A shorter line is a single shingle.
-SHINGLES = r"(?s)(?=(.{10}|^.{1,9}\z))."
+SHINGLE = 10
+#: Shingle hashes have 44 bits, so that a batch is sorted by line and hash as one 64-bit number.
+HASH_BITS = 44
+#: Characters (or hashes) and lines handled at once.
+CHUNK, CHUNK_LINES = 1 << 20, 1 << 19
+#: Bits of a line's bitmap, as words of 64.
+BITMAP_WORDS = 16
 HAS_WORD = r"\S"
 #: Far less than one shingle; keeps pairs exactly at the threshold from being lost to rounding.
 ROUNDING = 1e-6
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """64-bit numbers with every bit depending on all of the old ones."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def chunks(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold about ``CHUNK`` items each, by the rows' bounds among them."""
+    first = 0
+    while first < len(bounds) - 1:
+        last = int(np.searchsorted(bounds, bounds[first] + CHUNK, "right")) - 1
+        last = min(max(last, first + 1), first + CHUNK_LINES, len(bounds) - 1)
+        yield first, last
+        first = last
+
+
+def characters(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number above 0 for each character of UTF-8 ``data``, and the rows' bounds among them."""
+    begins = (data & 0xC0) != 0x80
+    if begins.all():
+        return data.astype(np.uint64) + np.uint64(1), bounds
+    starts = np.flatnonzero(begins)
+    codes, lengths = data[starts].astype(np.uint64), np.diff(starts, append=len(data))
+    for more in (1, 2, 3):
+        longer = np.flatnonzero(lengths > more)
+        codes[longer] = codes[longer] * np.uint64(256) + data[starts[longer] + more]
+    return codes + np.uint64(1), np.searchsorted(starts, bounds)
+
+
+def line_shingles(lines: pa.Array) -> Iterator[tuple[np.ndarray, int]]:
+    """Per chunk of lines: sorted distinct numbers made of a line's place there and a shingle's hash; and how many lines."""
+    lines = lines.cast(pa.large_binary()).fill_null(b"")
+    bounds = np.frombuffer(lines.buffers()[1], np.int64)[lines.offset:lines.offset + len(lines) + 1]
+    data = np.frombuffer(lines.buffers()[2] or b"", np.uint8)
+    for first, last in chunks(bounds):
+        codes, ends = characters(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
+        size, power, sums = len(codes), FACTOR, np.zeros(len(codes), np.uint64)
+        codes = np.concatenate([codes, np.zeros(SHINGLE, np.uint64)])
+        for i in range(SHINGLE):
+            sums = sums * power + codes[i:i + size]
+        lengths = np.diff(ends)
+        row = np.repeat(np.arange(last - first), lengths)
+        whole = np.arange(size) + SHINGLE <= ends[1:][row]
+        short = np.flatnonzero((lengths > 0) & (lengths < SHINGLE))
+        at, own = ends[short], np.zeros(len(short), np.uint64)
+        for i in range(SHINGLE):
+            own = own * power + np.where(i < lengths[short], codes[at + i], np.uint64(0))
+        sums[at], whole[at] = own, True
+        hashes = mixed(sums[whole]) >> np.uint64(64 - HASH_BITS)
+        found = np.sort((row[whole].astype(np.uint64) << np.uint64(HASH_BITS)) | hashes)
+        yield found[np.diff(found, prepend=~found[:1]) != 0], last - first
+
+
+def split_rows(found: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of ``line_shingles`` and how many each line has."""
+    counts = np.bincount((found >> np.uint64(HASH_BITS)).astype(np.int64), minlength=rows)
+    return found & np.uint64((1 << HASH_BITS) - 1), counts
+
+
+def as_lists(values: list[np.ndarray], counts: list[np.ndarray]) -> pa.Array:
+    """Rows of whole numbers, of the given sizes."""
+    bounds = np.concatenate([[0], *counts]).cumsum().astype(np.int32)
+    joined = np.concatenate([np.zeros(0, np.uint64), *values])
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(joined.view(np.int64)))
+
+
+def per_chunk(hashes: pa.Array, work: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """``work`` on the hashes and bounds of some rows at a time: its numbers and how many belong to each row."""
+    bounds, values = np.asarray(hashes.offsets), np.asarray(hashes.values).view(np.uint64)
+    done = [work(values[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]) for first, last in chunks(bounds)]
+    return as_lists([d[0] for d in done], [d[1] for d in done])
+
+
+def hashes_of(lines: pa.Array) -> pa.Array:
+    """Sorted distinct shingle hashes of lower-cased lines."""
+    done = [split_rows(found, rows) for found, rows in line_shingles(lines)]
+    return as_lists([d[0] for d in done], [d[1] for d in done])
+
+
+def keys_of(hashes: pa.Array, band_bits: int, rows: int) -> pa.Array:
+    """The band keys that ``band_keys`` describes."""
+    def keys(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        part = (row << band_bits) | (values >> np.uint64(HASH_BITS - band_bits)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        ends, key, padded = bounds[1:][row[starts]], np.zeros(len(starts), np.uint64), np.append(values, np.zeros(rows, np.uint64))
+        for i in range(rows):
+            key = mixed(key * FACTOR + np.where(starts + i < ends, padded[starts + i] + np.uint64(1), np.uint64(0)))
+        return key, np.bincount(row[starts], minlength=len(bounds) - 1)
+
+    return per_chunk(hashes, keys)
+
+
+def bitmaps_of(hashes: pa.Array) -> pa.Array:
+    """The number of hashes, then ``BITMAP_WORDS`` words of bits; each hash flips one, so that large sets do not fill them.
+
+    Sets that differ in n hashes differ in n bits at most.
+    """
+    def flipped(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes, width, words = np.diff(bounds), 64 * BITMAP_WORDS, []
+        for at in range(0, len(sizes), 10_000):
+            own, part = sizes[at:at + 10_000], values[bounds[at]:bounds[min(at + 10_000, len(sizes))]]
+            place = np.repeat(np.arange(len(own)), own) * width + (part % np.uint64(width)).astype(np.int64)
+            odd = (np.bincount(place, minlength=len(own) * width) & 1).astype(np.uint8)
+            words.append(np.packbits(odd, bitorder="little").view(np.uint64).reshape(len(own), BITMAP_WORDS))
+        return np.column_stack([sizes.astype(np.uint64), np.concatenate(words)]).ravel(), np.full(len(sizes), BITMAP_WORDS + 1)
+
+    return per_chunk(hashes, flipped)
+
+
+def common_shingles(left: pa.Array, right: pa.Array) -> pa.Array:
+    """How many distinct shingles the lower-cased lines of each pair share."""
+    counts = [np.zeros(0, np.int64)]
+    for at in range(0, len(left), 1000):
+        sides = []
+        for lines in (left[at:at + 1000], right[at:at + 1000]):
+            before, found = 0, []
+            for numbers, rows in line_shingles(lines):
+                found.append(numbers + (np.uint64(before) << np.uint64(HASH_BITS)))
+                before += rows
+            sides.append(np.concatenate(found))
+        both = np.sort(np.concatenate(sides))
+        shared = both[1:][both[1:] == both[:-1]] >> np.uint64(HASH_BITS)
+        counts.append(np.bincount(shared.astype(np.int64), minlength=before))
+    return pa.array(np.concatenate(counts).astype(np.int32))
 
 
 def shingle_hashes(line: Column) -> Column:
     """Sorted distinct hashes of the character shingles of a line, whatever its letters' case."""
-    shingles = F.regexp_extract_all(F.lower(line), F.lit(SHINGLES), F.lit(1))
-    return F.array_sort(F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))))
+    return F.arrow_udf(hashes_of, "array<bigint>")(F.lower(line))
 
 
 def band_keys(hashes: Column, band_bits: int, rows: int) -> Column:
@@ -29,20 +170,21 @@ def band_keys(hashes: Column, band_bits: int, rows: int) -> Column:
     The range of hashes is cut into ``2 ** band_bits`` parts. Where a part has
     hashes, the ``rows`` smallest from its start on are one band's MinHash values.
     """
-    part = lambda i: F.shiftright(F.get(hashes, i), 64 - band_bits)
-    starts = F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: (i == 0) | (part(i) != part(i - 1)))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i + 1, rows)))
+    return F.arrow_udf(lambda found: keys_of(found, band_bits, rows), "array<bigint>")(hashes)
 
 
-def bitmap(hashes: Column) -> list[Column]:
-    """256 bits, in four columns; each hash flips one, so that large sets do not fill them.
+def replaced(frame: DataFrame, lines: list[str], name: str, kind: str, work: Callable[..., pa.Array]) -> DataFrame:
+    """``frame`` with ``work`` of its columns ``lines`` in their place, as ``name``.
 
-    Sets that differ in n hashes differ in n bits at most.
+    Unlike a function in a ``select``, this never holds back the rows that wait for their results.
     """
-    return [
-        F.aggregate(F.filter(hashes, lambda h: h.bitwiseAND(3) == part), F.lit(0).cast("long"),
-                    lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, 2).bitwiseAND(63).cast("int"))))
-        for part in range(4)]
+    kept = [c for c in frame.columns if c not in lines]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), work(*map(batch.column, lines))], names=[*kept, name])
+
+    return frame.mapInArrow(run, frame.select(*kept, F.lit(None).cast(kind).alias(name)).schema)
 
 
 def deduplicate_lines(
@@ -71,22 +213,24 @@ def deduplicate_lines(
     text, row = F.col(text_col), F.xxhash64(F.col(id_col), F.col(text_col))
     rank = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), row.alias("row"))
     occurrences = (
-        docs.select(row.alias("row"), rank.alias("rank"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
+        docs.select(row.alias("row"), rank.alias("rank"), F.split(text, "\n").alias("lines"))
+        .select("row", "rank", F.posexplode("lines").alias("at", "line"))
         .where(F.col("line").rlike(HAS_WORD)).withColumn("line_id", F.xxhash64("line")))
 
-    hashed = occurrences.select("line_id", "rank", shingle_hashes(F.col("line")).alias("hashes"))
+    keyed = replaced(occurrences.select("line_id", "rank", F.lower("line").alias("line")), ["line"], "keys", "array<bigint>",
+                     lambda lines: keys_of(hashes_of(lines), band_bits, rows))
     distinct = work.save(
-        hashed.select("line_id", "rank", band_keys(F.col("hashes"), band_bits, rows).alias("keys"))
-        .groupBy("line_id").agg(F.min("rank").alias("rank"), F.count("*").alias("copies"), F.first("keys").alias("keys")), "distinct")
+        keyed.groupBy("line_id").agg(F.min("rank").alias("rank"), F.count("*").alias("copies"), F.first("keys").alias("keys")), "distinct")
 
-    texts, bits = [], [f"bits_{i}" for i in range(4)]
+    texts, bits = [], [f"bits_{i}" for i in range(BITMAP_WORDS)]
 
     def describe(members: DataFrame) -> DataFrame:
         members = work.save(members, "sharing")
         wanted = distinct.select("line_id", "rank.row").join(members.select(F.col("id").alias("line_id")), "line_id", "left_semi")
         text = occurrences.join(wanted, ["line_id", "row"]).groupBy("line_id").agg(F.first("line").alias("line"))
-        hashes = text.select("line_id", "line", shingle_hashes(F.col("line")).alias("hashes"))
-        texts.append(work.save(hashes.withColumns({"shingles": F.size("hashes"), **dict(zip(bits, bitmap(F.col("hashes"))))}).drop("hashes"), "texts"))
+        marked = replaced(text.withColumn("lower", F.lower("line")), ["lower"], "marks", "array<bigint>", lambda lines: bitmaps_of(hashes_of(lines)))
+        marks = [F.get("marks", F.lit(i)).alias(name) for i, name in enumerate(["shingles", *bits])]
+        texts.append(work.save(marked.select("line_id", "line", *marks), "texts"))
         return members.join(texts[0].drop("line").withColumnRenamed("line_id", "id"), "id")
 
     def close(a: DataFrame, b: DataFrame) -> Column:
@@ -96,9 +240,8 @@ def deduplicate_lines(
     def verify(pairs: DataFrame) -> DataFrame:
         # A line takes an eighth of the room of its hashes, so lines travel and are hashed where they meet.
         left, right = (texts[0].select(F.col("line_id").alias(c), F.col("line").alias(f"line_{c}"), F.col("shingles").alias(f"n_{c}")) for c in "ab")
-        met = pairs.join(left, "a").join(right, "b")
-        common = F.size(F.array_intersect(*(shingle_hashes(F.col(f"line_{c}")) for c in "ab")))
-        return (met.withColumn("common", common)
+        met = pairs.join(left, "a").join(right, "b").withColumns({f"line_{c}": F.lower(f"line_{c}") for c in "ab"})
+        return (replaced(met, ["line_a", "line_b"], "common", "int", common_shingles)
                 .where(F.col("common") + ROUNDING >= threshold * (F.col("n_a") + F.col("n_b") - F.col("common"))).select(*pairs.columns))
 
     found = link_groups(

@@ -1,9 +1,10 @@
 import itertools
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ripple.llm.lines import band_keys, deduplicate_lines, shingle_hashes
+from ripple.llm.lines import band_keys, bitmaps_of, deduplicate_lines, hashes_of, shingle_hashes
 
 from .rows import documents, odd_documents, words
 
@@ -72,6 +73,14 @@ def test_a_character_more_in_a_long_run_without_spaces_leaves_lines_similar(spar
     assert [i for i, _ in kept_lines(deduplicate_lines(documents(spark, texts)))] == [0, 2, 4, 5]
 
 
+def test_bitmaps_rule_out_long_lines_that_are_a_little_too_different():
+    """Such pairs would otherwise grow with the square of a group of loosely similar lines."""
+    line = "".join(random.Random(4).choices("abdeilmnorstu ", k=709))
+    a, b = bitmaps_of(hashes_of(pa.array([line, line[:500] + line[500:].upper()]))).to_pylist()
+    different = sum(((x ^ y) & (2 ** 64 - 1)).bit_count() for x, y in zip(a[1:], b[1:]))
+    assert a[0] == 700 and different > 0.2 / 1.8 * (a[0] + b[0])
+
+
 def test_order_blank_lines_and_the_first_document_stay(spark):
     docs = documents(spark, ["b b\n\na a\nb b", "new one\na a\n\nB B\nlast", "a a", None])
     assert {r.doc_id: r.text for r in deduplicate_lines(docs).collect()} == {0: "b b\n\na a", 1: "new one\n\nlast", 2: "", 3: None}
