@@ -79,10 +79,12 @@ def session_starts(rows: DataFrame, key: str, ts: str, gap_seconds: int, bucket_
 
     Rows are handled by key and ``bucket_seconds`` of time, and only the last time of each
     bucket is carried into the next ones, so a session may span buckets and a busy key many tasks.
+    Each time is placed once, so a bucket never holds more rows than it has different times.
     """
     bucket = floor_seconds(ts, bucket_seconds)
-    known = running_max(rows, [key], [F.col(ts)], bucket, F.col(ts), "_previous", include_current=False)
+    known = running_max(rows.select(key, ts).distinct(), [key], [F.col(ts)], bucket, F.col(ts), "_previous", include_current=False)
     late = F.unix_micros(ts) - F.unix_micros("_previous") > gap_seconds * 1_000_000
     begins = known.withColumn("_start", F.when(F.col("_previous").isNull() | late, F.col(ts)))
     order = [F.col(ts), F.col("_start").asc_nulls_last()]
-    return running_max(begins, [key], order, bucket, F.col("_start"), "session_start").drop("_previous", "_start")
+    placed = running_max(begins, [key], order, bucket, F.col("_start"), "session_start").drop("_previous", "_start")
+    return rows.join(placed, [key, ts])

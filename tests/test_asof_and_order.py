@@ -1,9 +1,11 @@
 """Expected rows worked out by hand for joins and caps that depend on time and order."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
+from ripple.operators.time_windows import session_starts
 from ripple.operators.joins import pair_join
 from ripple.plans.posts import attach_controls, keyword_collector
 
@@ -43,3 +45,10 @@ def test_collector_keeps_the_first_posts_in_file_order(spark, tmp_path):
     english = [f"post {i}" for i in range(900) if i % 3]
     for cap in (1, 11, 66, 67, 200, 5000):
         assert sorted(r.text for r in keyword_collector(spark, str(tmp_path), ["post"], cap).collect()) == sorted(english[:cap])
+
+
+def test_sessions_place_each_time_once(spark):
+    rows = spark.sql("select string(id div 1000) as who, timestamp_seconds(600 * (id % 5) + if(id % 5 > 2, 1900, 0)) as at from range(1000)")
+    placed = session_starts(rows, "who", "at", 1800)
+    assert sorted(r["count"] for r in placed.groupBy("session_start").count().collect()) == [400, 600]
+    assert re.search(r"Aggregate \[who#\d+, at#\d+\]", placed._jdf.queryExecution().optimizedPlan().toString())
