@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ripple.operators.graph import second_neighbours, trace_roots
 from ripple.operators.joins import enrich, gather_streams, match_rejects, matched_once
+from ripple.operators.ordered import latest_before
 from ripple.operators.ranking import top_n_over_time
 from ripple.operators.time_windows import session_starts
 from ripple.plans.ops import host_snapshot_join, host_snapshot_rejects
@@ -111,6 +112,17 @@ def test_split_hubs_change_no_pair(spark):
         assert {(r.src, r.dst): r.via for r in second_neighbours(frame, size).collect()} == expected
 
 
+def test_latest_row_before_each_question(spark):
+    """The last of equally late rows counts, and rows of one key are never paired."""
+    pick = random.Random(8)
+    asked = [(pick.randrange(3), pick.randrange(9), i) for i in range(80)]
+    made = [(pick.randrange(3), pick.randrange(9), i) for i in range(25)]
+    expected = {i: max(((t, v) for k, t, v in made if k == key and t < at), default=None) for key, at, i in asked}
+    found = latest_before(spark.createDataFrame(asked, "k int, at int, id int"), spark.createDataFrame(made, "k int, at int, v int"), ["k"], "at", "v")
+    assert {r.id: tuple(r.latest) for r in found.collect()} == {i: best for i, best in expected.items() if best}
+    assert "Join" not in found._jdf.queryExecution().toString()
+
+
 def test_sessions_span_buckets_and_end_after_the_gap(spark):
     at = lambda minute: dt.datetime(2016, 11, 2) + dt.timedelta(minutes=minute)
     minutes = [50, 50, 80, 110, 140, 171, 171, 300]  # 30 minutes apart is one session, 31 is not
