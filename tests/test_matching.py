@@ -112,6 +112,13 @@ def test_split_hubs_change_no_pair(spark):
         assert {(r.src, r.dst): r.via for r in second_neighbours(frame, size).collect()} == expected
 
 
+def test_no_task_counts_many_more_pairs_than_asked(spark):
+    links = spark.range(60).selectExpr("id AS src", "100 + id % 6 AS dst").union(spark.range(600).selectExpr("100 + id % 6 AS src", "1000 + id AS dst"))
+    found = second_neighbours(links, 500)
+    per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 6000 and max(per_task) < 1000
+
+
 def test_latest_row_before_each_question(spark):
     """The last of equally late rows counts, and rows of one key are never paired."""
     pick = random.Random(8)
