@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ripple.llm.storage import Workspace
@@ -74,10 +74,10 @@ def link_groups(
         linked = verify(pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), swap(x, y).alias("of_a"), swap(y, x).alias("of_b")).distinct())
         return linked.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
 
-    groups = work.save(
-        members.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        .where(F.col("first") != F.col("last")).select("key", "first"), "groups")
-    shared = work.save(describe(members.join(groups, "key")), "members")
+    # Almost every member has a key of its own, so they are shuffled once and most end there.
+    of_key = Window.partitionBy("key")
+    ends = members.where(F.col("key").isNotNull()).withColumns({"first": F.min("id").over(of_key), "last": F.max("id").over(of_key)})
+    shared = work.save(describe(ends.where(F.col("first") != F.col("last")).drop("last")), "members")
     head = shared.where(F.col("id") == F.col("first"))
     rest = shared.where(F.col("id") != F.col("first")).select(*(F.col(c).alias(c) for c in shared.columns))
     found = connected_components(compared(head, rest, F.lit(True)), work, "linked-1")

@@ -21,8 +21,8 @@ from ripple.session import table_path
 SHINGLE = 10
 #: Shingle hashes have 44 bits, so that a batch is sorted by line and hash as one 64-bit number.
 HASH_BITS = 44
-#: Characters (or hashes) and lines handled at once.
-CHUNK, CHUNK_LINES = 1 << 20, 1 << 19
+#: Characters (or hashes) and lines handled at once; arrays of this size stay in a core's cache.
+CHUNK, CHUNK_LINES = 1 << 16, 1 << 19
 #: Bits of a line's bitmap, as words of 64.
 BITMAP_WORDS = 16
 HAS_WORD = r"\S"
@@ -61,6 +61,18 @@ def characters(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return codes + np.uint64(1), np.searchsorted(starts, bounds)
 
 
+def window_sums(codes: np.ndarray) -> np.ndarray:
+    """For each ``SHINGLE`` numbers in a row, their polynomial in ``FACTOR``, from sums over 1, 2, 4, ... of them."""
+    power = lambda n: np.uint64(pow(int(FACTOR), n, 1 << 64))
+    width, block, done, sums = 1, codes, 0, np.zeros(len(codes) + 1, np.uint64)
+    while True:
+        if SHINGLE & width:
+            sums, done = block[:len(sums) - width] * power(done) + sums[width:], done + width
+        if done == SHINGLE:
+            return sums
+        block, width = block[:-width] * power(width) + block[width:], 2 * width
+
+
 def line_shingles(lines: pa.Array) -> Iterator[tuple[np.ndarray, int]]:
     """Per chunk of lines: sorted distinct numbers made of a line's place there and a shingle's hash; and how many lines."""
     lines = lines.cast(pa.large_binary()).fill_null(b"")
@@ -68,10 +80,9 @@ def line_shingles(lines: pa.Array) -> Iterator[tuple[np.ndarray, int]]:
     data = np.frombuffer(lines.buffers()[2] or b"", np.uint8)
     for first, last in chunks(bounds):
         codes, ends = characters(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
-        size, power, sums = len(codes), FACTOR, np.zeros(len(codes), np.uint64)
+        size, power = len(codes), FACTOR
         codes = np.concatenate([codes, np.zeros(SHINGLE, np.uint64)])
-        for i in range(SHINGLE):
-            sums = sums * power + codes[i:i + size]
+        sums = window_sums(codes)[:size]
         lengths = np.diff(ends)
         row = np.repeat(np.arange(last - first), lengths)
         whole = np.arange(size) + SHINGLE <= ends[1:][row]

@@ -1,10 +1,11 @@
 import itertools
 import random
+import tracemalloc
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ripple.llm.lines import band_keys, bitmaps_of, deduplicate_lines, hashes_of, shingle_hashes
+from ripple.llm.lines import band_keys, bitmaps_of, deduplicate_lines, hashes_of, line_shingles, shingle_hashes
 
 from .rows import documents, odd_documents, words
 
@@ -81,6 +82,15 @@ def test_bitmaps_rule_out_long_lines_that_are_a_little_too_different():
     assert a[0] == 700 and different > 0.2 / 1.8 * (a[0] + b[0])
 
 
+def test_hashing_many_lines_takes_little_memory():
+    lines = pa.array([words(i, 60) for i in range(200)] * 50)
+    tracemalloc.start()
+    shingles = sum(len(found) for found, _ in line_shingles(lines))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert shingles > 3_000_000 and peak < 20_000_000
+
+
 def test_order_blank_lines_and_the_first_document_stay(spark):
     docs = documents(spark, ["b b\n\na a\nb b", "new one\na a\n\nB B\nlast", "a a", None])
     assert {r.doc_id: r.text for r in deduplicate_lines(docs).collect()} == {0: "b b\n\na a", 1: "new one\n\nlast", 2: "", 3: None}
