@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import heapq
+import itertools
 import os
+import re
+import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +23,14 @@ from ripple.session import table_path
 
 #: New words after which a Python worker forgets those that it has not met since the last such time.
 REMEMBERED_WORDS = 300_000
-#: Documents whose words are held at once.
-DOCUMENTS_AT_ONCE = 256
+#: Bytes of text, or one document, whose words are held at once.
+BYTES_AT_ONCE = 1 << 21
 #: Words encoded in one call, with a special token between them that no word can hold.
-WORDS_AT_ONCE = 4096
+WORDS_AT_ONCE = 256
 BETWEEN_WORDS = " \n "
-_state: dict[str, tuple[Tokenizer, dict[bytes, bytes], dict[bytes, bytes]]] = {}
+#: Letters of Latin-1 in UTF-8, then punctuation up to the word's end.
+LETTERS_AND_MARKS = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]*)")
+_state: dict[str, tuple[Tokenizer, bool, dict[bytes, bytes], dict[bytes, bytes]]] = {}
 
 
 def word_bytes(words: list[bytes], tokenizer: Tokenizer) -> Iterator[bytes]:
@@ -40,8 +46,47 @@ def word_bytes(words: list[bytes], tokenizer: Tokenizer) -> Iterator[bytes]:
         yield tokens[start:]
 
 
-def token_bytes(texts: list[bytes | None], tokenizer_json: str) -> Iterator[bytes]:
-    """Little-endian 32-bit token ids of each text.
+def separates_letters(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer ignores case, and hands letters to its model apart from punctuation that follows them."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    if normalizer is None or splitter is None or normalizer.normalize_str(string.ascii_uppercase) != string.ascii_lowercase:
+        return False
+    return all([part for part, _ in splitter.pre_tokenize_str(f"ab{mark}")] == ["ab", mark] for mark in string.punctuation)
+
+
+def part_bytes(parts: list[bytes], tokenizer: Tokenizer) -> Iterator[tuple[bytes, bytes]]:
+    """Parts of words with their token ids, for a tokenizer that ``separates_letters``; a to z go straight to its model."""
+    model, others = tokenizer.model, []
+    for part in parts:
+        if part.isalpha():
+            yield part, array("I", [token.id for token in model.tokenize(part.decode())]).tobytes()
+        else:
+            others.append(part)
+    yield from zip(others, word_bytes(others, tokenizer))
+
+
+def learn(words: list[bytes], tokenizer: Tokenizer, in_parts: bool, known: dict[bytes, bytes], older: dict[bytes, bytes]) -> None:
+    """Add the token ids of ``words`` to ``known``; with ``in_parts``, letters are encoded once for any case and punctuation."""
+    def unmet(wanted: Iterable[bytes]) -> list[bytes]:
+        new = [word for word in wanted if word not in known]
+        known.update((word, older[word]) for word in new if word in older)
+        return [word for word in new if word not in known]
+
+    new = unmet(words)
+    if not in_parts:
+        known.update(zip(new, word_bytes(new, tokenizer)))
+        return
+    letters, marks = [], []
+    for word in new:
+        match = LETTERS_AND_MARKS.fullmatch(word)
+        letters.append(match[1].lower() if match else word)
+        marks.append(match[2] if match else b"")
+    known.update(part_bytes(unmet({*letters, *marks}), tokenizer))
+    known.update((word, known[first] + known[last]) for word, first, last in zip(new, letters, marks))
+
+
+def token_bytes(texts: pa.Array, tokenizer_json: str) -> Iterator[bytes]:
+    """Little-endian 32-bit token ids of each text, given in UTF-8.
 
     The tokenizer never joins letters across white space, so the ids of a text are
     those of its words, and a word is encoded once for many texts.
@@ -51,18 +96,31 @@ def token_bytes(texts: list[bytes | None], tokenizer_json: str) -> Iterator[byte
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.add_special_tokens([BETWEEN_WORDS])
         _state.clear()
-        _state[tokenizer_json] = tokenizer, {}, {}
-    tokenizer, known, older = _state[tokenizer_json]
+        _state[tokenizer_json] = tokenizer, separates_letters(tokenizer), {b"": b""}, {}
+    tokenizer, in_parts, known, older = _state[tokenizer_json]
     if len(known) > REMEMBERED_WORDS:
-        known, older = {}, known
-        _state[tokenizer_json] = tokenizer, known, older
-    split = [(text or b"").split() for text in texts]
-    unmet = set().union(*split).difference(known)
-    known.update((word, older[word]) for word in unmet if word in older)
-    new = list(unmet.difference(older))
-    known.update(zip(new, word_bytes(new, tokenizer)))
-    for words in split:
-        yield b"".join(map(known.__getitem__, words))
+        known, older = {b"": b""}, known
+        _state[tokenizer_json] = tokenizer, in_parts, known, older
+    split = pc.ascii_split_whitespace(texts.fill_null(b"").view(pa.string()))
+    coded = split.flatten().dictionary_encode()
+    words = coded.dictionary.view(pa.binary()).to_pylist()
+    learn(words, tokenizer, in_parts, known, older)
+    tokens = pa.array([known[word] for word in words], pa.large_binary()).take(coded.indices)
+    _, ends, data = tokens.buffers()
+    bounds = np.frombuffer(ends, np.int64)[np.asarray(split.offsets)].tolist()
+    for start, end in itertools.pairwise(bounds):
+        yield data[start:end].to_pybytes() if end > start else b""
+
+
+def portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and number of texts in a row that hold about ``BYTES_AT_ONCE`` bytes, or one text."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right")))
+        yield start, end - start
+        start = end
 
 
 def pack(lengths: list[int], capacity: int, linear: float, quadratic: float) -> Iterator[tuple[int, int, int, int, int]]:
@@ -147,9 +205,9 @@ def pack_documents(
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pool, size, first = [], 0, TaskContext.get().partitionId() << 32
         for batch in source:
-            for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
-                ids, texts = (c.to_pylist() for c in batch.slice(at, DOCUMENTS_AT_ONCE).columns)
-                for doc, tokens in zip(ids, token_bytes(texts, shared.value)):
+            for at, rows in portions(batch.column("text")):
+                ids, texts = batch.slice(at, rows).columns
+                for doc, tokens in zip(ids.to_pylist(), token_bytes(texts, shared.value)):
                     pool.append((doc, tokens + end))
                     size += len(tokens) // 4 + 1
                     if size >= pool_tokens:
