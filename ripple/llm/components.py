@@ -49,7 +49,7 @@ def link_groups(
     close: Callable[[DataFrame, DataFrame], Column] | None = None,
     describe: Callable[[DataFrame], DataFrame] = lambda frame: frame,
     verify: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
-    turns: int = 2,
+    pivots: int = 8,
 ) -> DataFrame:
     """Components of ``members(key, id)`` under links between members of one key: ``(node, parent)``.
 
@@ -58,12 +58,12 @@ def link_groups(
     with all their columns.
 
     Each key's members are first compared with its smallest member only. Groups
-    that this joins into one component are done, however large. In the others, the
-    smallest member outside that component is compared with all, and so on for
-    ``turns`` turns, or fewer once the members still outside make no more pairs than
-    there are members. At last each of those is compared with every member of another
-    component, so no link within a key is lost and a group of thousands of near copies
-    never turns into all its pairs. Every turn links the components found so far.
+    that this joins into one component are done, however large. In the others, about
+    ``pivots`` of the members outside that component, or all if they are no more, are
+    compared with every member of another component. Where members outside were left
+    over, this goes on with eight times as many. So no link within a key is lost, and a
+    group of thousands of near copies, which a few pivots join, never turns into all its
+    pairs. Every turn links the components found so far.
     """
     def compared(left: DataFrame, right: DataFrame, also: Column, ends: tuple[str, str] = ("id", "id")) -> DataFrame:
         match = (left["key"] == right["key"]) & also
@@ -81,22 +81,24 @@ def link_groups(
     head = shared.where(F.col("id") == F.col("first"))
     rest = shared.where(F.col("id") != F.col("first")).select(*(F.col(c).alias(c) for c in shared.columns))
     found = connected_components(compared(head, rest, F.lit(True)), work, "linked-1")
-    for turn in range(1, turns + 1):
+    members_left, turn = shared, 0
+    while True:
+        turn += 1
         placed = work.save(
-            shared.join(found.withColumnRenamed("node", "id"), "id", "left")
+            members_left.join(found.withColumnRenamed("node", "id"), "id", "left")
             .withColumn("component", F.coalesce("parent", "id")).drop("parent"), f"placed-{turn}")
         is_first = F.col("id") == F.col("first")
-        main = work.save(placed.groupBy("key").agg(
-            F.max(F.when(is_first, F.col("component"))).alias("main"), F.count("*").alias("n")), f"main-{turn}")
+        main = placed.groupBy("key").agg(F.max(F.when(is_first, F.col("component"))).alias("main"), F.count("*").alias("n"))
         apart = work.save(placed.join(main, "key").where(F.col("component") != F.col("main")).drop("main"), f"apart-{turn}")
         outside = apart.agg(F.sum("n")).first()[0]
         if not outside:
             return found
-        last = turn == turns or outside <= shared.count()
-        open_keys = work.save(apart.groupBy("key").agg(F.min("id").alias("next")), f"open-{turn}")
+        open_keys = work.save(apart.groupBy("key").agg(F.count("*").alias("outside")), f"open-{turn}")
         others = placed.join(open_keys.select("key"), "key", "left_semi")
+        crowded = open_keys.where(F.col("outside") > pivots).select("key")
+        last = outside <= shared.count() or crowded.isEmpty()
         if not last:
-            apart = apart.join(open_keys, "key").where(F.col("id") == F.col("next"))
+            apart = apart.join(open_keys, "key").where(F.pmod(F.xxhash64("id"), "outside") < pivots)
         more = compared(apart, others, apart["component"] != others["component"], ("component", "component"))
         joined = connected_components(more, work, f"linked-{turn + 1}")
         moved = joined.select(F.col("node").alias("parent"), F.col("parent").alias("new"))
@@ -104,7 +106,7 @@ def link_groups(
             found.join(moved, "parent", "left").select("node", F.coalesce("new", "parent").alias("parent")).union(joined), f"found-{turn}")
         if last:
             return found
-    return found
+        members_left, pivots = shared.join(crowded, "key", "left_semi"), 8 * pivots
 
 
 def unsigned_hex(value: Column) -> Column:
