@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripple.functions.text import WHITESPACE_CHARS
 from ripple.llm.components import link_groups
 from ripple.llm.storage import Workspace
 from ripple.session import table_path
@@ -25,7 +26,6 @@ HASH_BITS = 44
 CHUNK, CHUNK_LINES = 1 << 16, 1 << 19
 #: Bits of a line's bitmap, as words of 64.
 BITMAP_WORDS = 16
-HAS_WORD = r"\S"
 #: Far less than one shingle; keeps pairs exactly at the threshold from being lost to rounding.
 ROUNDING = 1e-6
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -226,7 +226,7 @@ def deduplicate_lines(
     occurrences = (
         docs.select(row.alias("row"), rank.alias("rank"), F.split(text, "\n").alias("lines"))
         .select("row", "rank", F.posexplode("lines").alias("at", "line"))
-        .where(F.col("line").rlike(HAS_WORD)).withColumn("line_id", F.xxhash64("line")))
+        .where(F.ltrim("line", F.lit(WHITESPACE_CHARS)) != "").withColumn("line_id", F.xxhash64("line")))
 
     keyed = replaced(occurrences.select("line_id", "rank", F.lower("line").alias("line")), ["line"], "keys", "array<bigint>",
                      lambda lines: keys_of(hashes_of(lines), band_bits, rows))
@@ -237,7 +237,8 @@ def deduplicate_lines(
 
     def describe(members: DataFrame) -> DataFrame:
         members = work.save(members, "sharing")
-        wanted = distinct.select("line_id", "rank.row").join(members.select(F.col("id").alias("line_id")), "line_id", "left_semi")
+        # Saved, so that Spark knows its size and moves the lines of the corpus only if it is large.
+        wanted = work.save(distinct.select("line_id", "rank.row").join(members.select(F.col("id").alias("line_id")), "line_id", "left_semi"), "wanted")
         text = occurrences.join(wanted, ["line_id", "row"]).groupBy("line_id").agg(F.first("line").alias("line"))
         marked = replaced(text.withColumn("lower", F.lower("line")), ["lower"], "marks", "array<bigint>", lambda lines: bitmaps_of(hashes_of(lines)))
         marks = [F.get("marks", F.lit(i)).alias(name) for i, name in enumerate(["shingles", *bits])]
