activity_sessions: put half-hour slots in order instead of rows

Symptom: activity_sessions shuffled many times more data than it reads.
Evidence: Every distinct time of every account was put in order twice, to find the previous time and then the session's start, and moved by each of those steps. On 0.02 GB that made 299 MB written and 352 MB read.
Fix: Time is cut into slots as long as the gap that ends a session. An account's rows in one slot always share a session, so only the first and last time of each slot are put in order, and rows look up their slot's session.
Effect: at 1 GB of input CPU 1204 -> 1132 s, shuffle 3.43 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 604 -> 587 MB; at 6 GB of input CPU 5551 -> 5302 s, shuffle 21.39 -> 13.13 GB, spill 0.16 -> 0.00 GB, read 2.25 -> 2.25 GB, longest task 46 -> 65 s, peak JVM execution memory of a task 1007 -> 789 MB; with hot keys, at 1 GB of input CPU 1135 -> 1102 s, shuffle 3.13 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 570 -> 554 MB.

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from ripple.functions.time import floor_seconds
 from ripple.operators.ordered import running_max
 
+#: Slots of a key that are put in order together.
+SLOTS_TOGETHER = 1000
+
 
 def sliding_counts(df: DataFrame, ts: str, length: str, slide: str | None, groups: list) -> DataFrame:
     """``(window_start, window_end, *groups, count)`` per window and group with rows."""
@@ -74,17 +77,20 @@ def covered_seconds(window_end: Column, first_slot: Column, slot_seconds: int, w
     return (F.least(elapsed.cast("bigint"), F.lit(window_slots)) * F.lit(slot_seconds)).cast("bigint")
 
 
-def session_starts(rows: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
+def session_starts(rows: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
     """``rows`` with ``session_start``: a key's session goes on while its next row comes within ``gap_seconds``.
 
-    Rows are handled by key and ``bucket_seconds`` of time, and only the last time of each
-    bucket is carried into the next ones, so a session may span buckets and a busy key many tasks.
-    Each time is placed once, so a bucket never holds more rows than it has different times.
+    Time is cut into slots of ``gap_seconds``, at least 1. Rows of a key and slot are never
+    further apart, so they share a session, and only the slot's first row can begin one. Slots
+    are put in order instead of rows, at most ``SLOTS_TOGETHER`` of a key in one group.
     """
-    bucket = floor_seconds(ts, bucket_seconds)
-    known = running_max(rows.select(key, ts).distinct(), [key], [F.col(ts)], bucket, F.col(ts), "_previous", include_current=False)
-    late = F.unix_micros(ts) - F.unix_micros("_previous") > gap_seconds * 1_000_000
-    begins = known.withColumn("_start", F.when(F.col("_previous").isNull() | late, F.col(ts)))
-    order = [F.col(ts), F.col("_start").asc_nulls_last()]
-    placed = running_max(begins, [key], order, bucket, F.col("_start"), "session_start").drop("_previous", "_start")
-    return rows.join(placed, [key, ts])
+    slots = (rows.select(key, floor_seconds(ts, gap_seconds).alias(ts), F.col(ts).alias("_time"))
+             .groupBy(key, ts).agg(F.min("_time").alias("_first"), F.max("_time").alias("_last"))
+             .withColumn("_group", floor_seconds(ts, gap_seconds * SLOTS_TOGETHER)))
+    known = running_max(slots, [key], [ts], F.col("_group"), F.col("_last"), "_previous", include_current=False)
+    late = F.unix_micros("_first") - F.unix_micros("_previous") > gap_seconds * 1_000_000
+    begins = known.withColumn("_start", F.when(F.col("_previous").isNull() | late, F.col("_first")))
+    placed = running_max(begins, [key], [ts], F.col("_group"), F.col("_start"), "session_start")
+    placed = placed.select(key, F.col(ts).alias("_slot"), "session_start")
+    return (rows.withColumn("_slot", floor_seconds(ts, gap_seconds)).join(placed, [key, "_slot"])
+            .select(*rows.columns, "session_start"))

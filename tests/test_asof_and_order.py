@@ -1,6 +1,7 @@
 """Expected rows worked out by hand for joins and caps that depend on time and order."""
 
 import datetime as dt
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -52,3 +53,20 @@ def test_sessions_place_each_time_once(spark):
     placed = session_starts(rows, "who", "at", 1800)
     assert sorted(r["count"] for r in placed.groupBy("session_start").count().collect()) == [400, 600]
     assert re.search(r"Aggregate \[who#\d+, at#\d+\]", placed._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_sessions_are_found_from_one_row_for_half_an_hour(spark):
+    pick = random.Random(4)
+    times = {who: sorted(pick.choice([-1, 1]) * pick.randrange(10 ** 6) ** 2 // 400_000 for _ in range(400)) for who in "ab"}
+    rows = spark.createDataFrame([(who, t, str(t % 3)) for who, ts in times.items() for t in ts] + [(None, 5, "x"), ("a", None, "x")], "who string, t long, to string")
+    placed = session_starts(rows.withColumn("at", F.timestamp_seconds("t")), "who", "at", 1800)
+    expected, start = [], None
+    for who, ts in times.items():
+        for before, t in zip([None, *ts], ts):
+            start = t if before is None or t - before > 1800 else start
+            expected.append((who, t, str(t % 3), start))
+    assert len({e[3] for e in expected}) > 20
+    found = placed.select("who", "t", "to", F.unix_seconds("session_start")).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+    # Slots are put in order, of which only the first and last time are known.
+    assert re.search(r"Aggregate \[who#\d+, at#\d+\], \[.*min\(_time#\d+\)", placed._jdf.queryExecution().optimizedPlan().toString())
