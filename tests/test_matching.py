@@ -119,6 +119,16 @@ def test_no_task_counts_many_more_pairs_than_asked(spark):
     assert sum(per_task) == 6000 and max(per_task) < 1000
 
 
+def test_pairs_of_a_node_are_counted_together_unless_they_are_many(spark):
+    links = spark.createDataFrame([(s, 100 + s % 3) for s in range(30)] + [(99, 200)], "src long, dst long")
+    links = links.union(spark.range(300).selectExpr("100 + id % 3", "1000 + id")).union(spark.range(2000).selectExpr("200L", "2000 + id"))
+    found = second_neighbours(links, 4000)
+    placed = found.withColumn("task", F.spark_partition_id()).groupBy("src").agg(F.count("*").alias("pairs"), F.countDistinct("task").alias("tasks"))
+    tasks = {r.src: (r.pairs, r.tasks) for r in placed.collect()}
+    assert all(tasks[s] == (100, 1) for s in range(30))
+    assert tasks[99][0] == 2000 and tasks[99][1] > 1
+
+
 def test_latest_row_before_each_question(spark):
     """The last of equally late rows counts, and rows of one key are never paired."""
     pick = random.Random(8)
